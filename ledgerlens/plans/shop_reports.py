@@ -389,3 +389,13 @@ JOIN order_details d ON o.order_id = d.order_id
 JOIN products p ON d.product_id = p.product_id
 GROUP BY 1, 2, 3, 4, 5, 6
 """
+
+
+def order_summary_table(spark: SparkSession, folder: str, name: str = "OrderSummary") -> DataFrame:
+    """Materialise the order summary as table ``name`` (replacing it) and return it as stored."""
+    from ledgerlens.sources.store import create_table_as
+
+    return create_table_as(summarize_orders(Shop.load(spark, folder)), name)
+
+
+ORDER_SUMMARY_TABLE_SQL = ORDER_SUMMARY_SQL
