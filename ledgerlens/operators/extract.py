@@ -214,3 +214,23 @@ def table_key_columns(statements: DataFrame) -> DataFrame:
                                                    | F.array_contains("listed", F.lower(_column_name(x))))),
         _column_name))
     return staged.select("path", "stmt_no", F.when(F.size(keys) > 0, F.array_join(keys, ", ")).alias("key_columns"))
+
+
+def metric_sources(statements: DataFrame) -> DataFrame:
+    """The tables each metric's query reads: one row per (metric item, table read).
+
+    Columns: path, stmt_no, item_no, metric_name, table_name. Tables are the
+    names after FROM or JOIN in the metric's statement, as written; derived
+    tables in parentheses give none. Computed within each statement row.
+    """
+    s = statements.filter(F.col("kind").isin(*QUERY_KINDS))
+    body = F.col("body")
+    masked = st.mask_strings_and_comments(body)
+    sources = F.array_distinct(F.filter(F.transform(_extract_all(masked, st.SOURCE_TABLE, 1), st.unquote),
+                                        lambda x: x != F.lit("")))
+    created = F.when(F.col("kind") == F.lit("create_table_as"), _table_name(body))
+    sources = F.filter(sources, lambda x: created.isNull() | (x != created))
+    items = F.arrays_zip(_extract_all(body, st.METRIC_ITEM, 2).alias("m"))
+    m = s.select("path", "stmt_no", sources.alias("sources"), F.posexplode(items).alias("i", "x"))
+    return m.select("path", "stmt_no", (F.col("i") + 1).cast("int").alias("item_no"),
+                    F.col("x.m").alias("metric_name"), F.explode("sources").alias("table_name"))

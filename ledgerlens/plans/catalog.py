@@ -17,7 +17,7 @@ from ledgerlens.operators import extract as ex
 from ledgerlens.operators.graph import connected_components, reachability
 from ledgerlens.operators.scripts import clean_scripts as clean_op
 from ledgerlens.operators.scripts import split_statements as split_op
-from ledgerlens.session import new_work_dir
+from ledgerlens.session import cut_lineage, new_work_dir
 from ledgerlens.sources.tables import read_table
 
 
@@ -29,6 +29,16 @@ def statements_of(spark: SparkSession, folder: str) -> DataFrame:
     return split_op(clean_op(scripts_of(spark, folder)))
 
 
+def stored_statements_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Statements split once and checkpointed in the shared folder.
+
+    Jobs that run several extractors read this instead of splitting the
+    script text once per extractor; the checkpoint also bounds the lineage a
+    lost executor has to recompute.
+    """
+    return cut_lineage(statements_of(spark, folder))
+
+
 # ---------------------------------------------------------------- per-statement extraction jobs
 
 
@@ -62,6 +72,11 @@ def extract_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return ex.extract_metrics(statements_of(spark, folder))
 
 
+def metric_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, stmt_no, item_no, metric_name, table_name): the tables each metric reads."""
+    return ex.metric_sources(statements_of(spark, folder))
+
+
 def script_statement_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Statements per script and kind. All statements of a script come out of
     one task, so the map-side partial count is already final per script."""
@@ -139,7 +154,7 @@ def _table_links(statements: DataFrame) -> DataFrame:
 
 def join_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     """Families of tables (lower-cased names, corpus-wide) connected by foreign keys or joins."""
-    comps = connected_components(_table_links(statements_of(spark, folder)))
+    comps = connected_components(_table_links(stored_statements_of(spark, folder)))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return comps.join(sizes, "component").select(F.col("node").alias("table_key"), "component", "component_size")
 
@@ -154,7 +169,7 @@ def _oriented(df: DataFrame, t1: str, c1: str, t2: str, c2: str) -> DataFrame:
 
 def undeclared_joins(spark: SparkSession, folder: str) -> DataFrame:
     """Join conditions used by queries that no foreign key of the same script declares."""
-    s = statements_of(spark, folder)
+    s = stored_statements_of(spark, folder)
     j = ex.extract_joins(s).filter(F.col("left_table").isNotNull() & F.col("left_column").isNotNull()
                                    & F.col("right_table").isNotNull() & F.col("right_column").isNotNull())
     used = _oriented(j, "left_table", "left_column", "right_table", "right_column")
@@ -176,7 +191,7 @@ def statement_identifiers(statements: DataFrame) -> DataFrame:
 
 def unused_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Base tables that no other statement of the same script mentions as a whole word."""
-    s = statements_of(spark, folder)
+    s = stored_statements_of(spark, folder)
     base = ex.extract_tables(s).filter(~F.col("is_derived")).select(
         "path", "stmt_no", "table_name", F.lower("table_name").alias("token"))
     mentions = statement_identifiers(s).withColumnRenamed("stmt_no", "other_no")
@@ -223,7 +238,7 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
 def data_dictionary_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the data dictionary as JSON Lines and return it as read back."""
     out = out or new_work_dir(spark, "data_dictionary")
-    write_dictionary(statements_of(spark, folder), out)
+    write_dictionary(stored_statements_of(spark, folder), out)
     return read_dictionary(spark, out)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.scalar import format_month, normalize_question
 from ledgerlens.operators import extract as ex
 from ledgerlens.operators import search as se
-from ledgerlens.plans.catalog import statements_of
+from ledgerlens.plans.catalog import statements_of, stored_statements_of
 from ledgerlens.sources.tables import read_table
 
 
@@ -65,12 +65,12 @@ def find_column(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_tables(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    s = statements_of(spark, folder)
+    s = stored_statements_of(spark, folder)
     return se.search_tables(routed_of(spark, folder), ex.extract_tables(s), ex.extract_columns(s), k)
 
 
 def describe_tables(spark: SparkSession, folder: str) -> DataFrame:
-    s = statements_of(spark, folder)
+    s = stored_statements_of(spark, folder)
     return se.describe_tables(routed_of(spark, folder), ex.extract_tables(s), ex.table_key_columns(s))
 
 
@@ -79,7 +79,7 @@ def _edges(statements: DataFrame) -> DataFrame:
 
 
 def find_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    return se.find_relationships(routed_of(spark, folder), _edges(statements_of(spark, folder)))
+    return se.find_relationships(routed_of(spark, folder), _edges(stored_statements_of(spark, folder)))
 
 
 def _candidates(spark: SparkSession, folder: str, statements: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def _candidates(spark: SparkSession, folder: str, statements: DataFrame) -> Data
 
 
 def search_assets(spark: SparkSession, folder: str) -> DataFrame:
-    s = statements_of(spark, folder)
+    s = stored_statements_of(spark, folder)
     return se.search_assets(routed_of(spark, folder), _candidates(spark, folder, s))
 
 
@@ -118,7 +118,7 @@ def _answered_ids(spark: SparkSession, folder: str, routed: DataFrame, statement
 
 def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
     """(question_id, intent, message) for questions whose routed search finds nothing."""
-    s = statements_of(spark, folder)
+    s = stored_statements_of(spark, folder)
     routed = routed_of(spark, folder)
     answered = _answered_ids(spark, folder, routed, s)
     return routed.join(answered, "question_id", "left_anti").select(
@@ -137,7 +137,7 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     context states how many matches and distinct facts were found in total.
     Questions with no match say that the SQL code lacks the information.
     """
-    s = statements_of(spark, folder)
+    s = stored_statements_of(spark, folder)
     routed = routed_of(spark, folder)
     tables, columns = ex.extract_tables(s), ex.extract_columns(s)
     metric = se.find_metric(routed, ex.extract_metrics(s)).select(

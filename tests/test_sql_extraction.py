@@ -150,3 +150,12 @@ def test_constraints_and_inline_references(spark):
                                                                           ("order_id", "Orders", "id")]
     keys = ex.table_key_columns(s).collect()
     assert keys[0].key_columns == "id, order_id, note"
+
+
+def test_metric_sources(statements):
+    rows = ex.metric_sources(statements).filter(F.col("path") == corpus.script_path(4)).collect()
+    got = sorted((r.metric_name, r.table_name) for r in rows)
+    assert got == sorted([("Turnover", "Accounts_4"), ("Turnover", "PurchaseLines_4"),
+                          ("MeanLines", "PurchaseLines_4"), ("LineCount", "PurchaseLines_4"),
+                          ("Caption", "Accounts_4"), ("Caption", "PurchaseLines_4"),
+                          ("UnitsBought", "Accounts_4"), ("UnitsBought", "PurchaseLines_4")])
