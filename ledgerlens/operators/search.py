@@ -171,21 +171,22 @@ def find_relationships(routed: DataFrame, edges: DataFrame) -> DataFrame:
     With one named table, all its links; with several, the links between
     named tables. Output: question_id, path, table_a, table_b, condition,
     is_declared, n_uses.
+
+    Each link is exploded into its (one or two) end tables and joined once to
+    the question words; the number of named ends per (question, link) and
+    the number of named tables per question then decide which links count.
     """
     w = _words_of(routed, "find_relationships")
-    ends = (edges.select(F.col("table_a").alias("word")).unionByName(edges.select(F.col("table_b").alias("word")))
-            .distinct())
-    named = w.join(ends, "word")
-    n_named = named.groupBy("question_id").agg(F.count(F.lit(1)).alias("n_named"))
-    by_a = named.join(edges.withColumnRenamed("table_a", "word"), "word").withColumnRenamed("word", "table_a")
-    by_b = named.join(edges.withColumnRenamed("table_b", "word"), "word").withColumnRenamed("word", "table_b")
-    key = ["question_id", "path", "table_a", "column_a", "table_b", "column_b", "is_declared", "n_uses"]
-    hits = (by_a.select(*key).unionByName(by_b.select(*key))
-            .groupBy(*key).agg(F.count(F.lit(1)).alias("ends")))
-    hits = hits.join(n_named, "question_id").filter(
-        (F.col("n_named") == 1) | (F.col("ends") == 2) | (F.col("table_a") == F.col("table_b")))
+    key = ["path", "table_a", "column_a", "table_b", "column_b", "is_declared", "n_uses"]
+    ends = edges.select(*key, F.explode(F.array_distinct(F.array("table_a", "table_b"))).alias("word"))
+    hits = w.join(ends, "word")
+    n_named = hits.select("question_id", "word").distinct().groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("n_named"))
+    per_link = hits.groupBy("question_id", *key).agg(F.count(F.lit(1)).alias("named_ends"))
+    kept = per_link.join(n_named, "question_id").filter(
+        (F.col("n_named") == 1) | (F.col("named_ends") == 2) | (F.col("table_a") == F.col("table_b")))
     cond = F.concat_ws(" = ", F.concat_ws(".", "table_a", "column_a"), F.concat_ws(".", "table_b", "column_b"))
-    return hits.select("question_id", "path", "table_a", "table_b", cond.alias("condition"), "is_declared", "n_uses")
+    return kept.select("question_id", "path", "table_a", "table_b", cond.alias("condition"), "is_declared", "n_uses")
 
 
 def asset_candidates(tables: DataFrame, statements: DataFrame, metrics: DataFrame,

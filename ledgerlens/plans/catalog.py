@@ -17,12 +17,12 @@ from ledgerlens.operators import extract as ex
 from ledgerlens.operators.graph import connected_components, reachability
 from ledgerlens.operators.scripts import clean_scripts as clean_op
 from ledgerlens.operators.scripts import split_statements as split_op
-from ledgerlens.session import cut_lineage, new_work_dir
+from ledgerlens.session import new_work_dir, spread
 from ledgerlens.sources.tables import read_table
 
 
 def scripts_of(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sql_scripts")
+    return spread(read_table(spark, folder, "sql_scripts"))
 
 
 def statements_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,13 +30,15 @@ def statements_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_statements_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Statements split once and checkpointed in the shared folder.
+    """Statements split once and written as Parquet under the shared work folder.
 
     Jobs that run several extractors read this instead of splitting the
-    script text once per extractor; the checkpoint also bounds the lineage a
-    lost executor has to recompute.
+    script text once per extractor; the written table also bounds the
+    lineage a lost executor has to recompute.
     """
-    return cut_lineage(statements_of(spark, folder))
+    out = new_work_dir(spark, "statements")
+    statements_of(spark, folder).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 # ---------------------------------------------------------------- per-statement extraction jobs

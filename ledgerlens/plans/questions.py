@@ -129,41 +129,63 @@ def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
 ANSWER_FACTS = 10
 
 
+def _fact_index(df: DataFrame, word, fact, detail) -> DataFrame:
+    """(word, fact, n, detail): identical facts counted once per matching word.
+
+    Pre-aggregating the catalog side means a common name (one formula used in
+    thousands of scripts) joins each question once per distinct fact instead
+    of once per occurrence.
+    """
+    return df.groupBy(word.alias("word"), fact.alias("fact")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(detail).alias("detail"))
+
+
 def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly one three-section bulleted answer per distinct question.
 
-    Every search contributes (question_id, fact, detail) rows; identical
-    facts are counted together, the most frequent ones are listed, and the
-    context states how many matches and distinct facts were found in total.
-    Questions with no match say that the SQL code lacks the information.
+    Each search contributes (question_id, fact, detail, n) rows, where n
+    counts the catalog occurrences of the fact; the most frequent facts are
+    listed, and the context states how many matches and distinct facts were
+    found in total. Questions with no match say that the SQL code lacks the
+    information.
     """
     s = stored_statements_of(spark, folder)
     routed = routed_of(spark, folder)
     tables, columns = ex.extract_tables(s), ex.extract_columns(s)
-    metric = se.find_metric(routed, ex.extract_metrics(s)).select(
-        "question_id", F.concat_ws(" = ", "metric_name", "expression").alias("fact"),
-        F.concat(F.lit("defined in "), F.col("path")).alias("detail"))
-    column = se.find_column(routed, columns).select(
-        "question_id", F.concat_ws(".", "table_name", "column_name").alias("fact"),
-        F.concat(F.lit("type "), F.coalesce("data_type", F.lit("derived")), F.lit(" in "), F.col("path")).alias(
-            "detail"))
+    metrics = ex.extract_metrics(s)
+    metric_idx = _fact_index(metrics, F.lower("metric_name"), F.concat_ws(" = ", "metric_name", "expression"),
+                             F.concat(F.lit("defined in "), F.col("path")))
+    column_idx = _fact_index(columns, F.lower("column_name"), F.concat_ws(".", "table_name", "column_name"),
+                             F.concat(F.lit("type "), F.coalesce("data_type", F.lit("derived")), F.lit(" in "),
+                                      F.col("path")))
+    described = tables.join(ex.table_key_columns(s), ["path", "stmt_no"], "left")
+    describe_idx = _fact_index(described, F.lower("table_name"),
+                               F.concat_ws(": ", "table_name", F.coalesce("purpose", F.lit("no description"))),
+                               F.concat(F.lit("key columns: "), F.coalesce("key_columns", F.lit("none")),
+                                        F.lit(" in "), F.col("path")))
+
+    def matched(intent: str, idx: DataFrame) -> DataFrame:
+        return se._words_of(routed, intent).join(idx, "word").select("question_id", "fact", "detail", "n")
+
     found = se.search_tables(routed, tables, columns).select(
         "question_id", F.col("table_name").alias("fact"),
-        F.concat(F.lit("score "), F.col("score").cast("string"), F.lit(" in "), F.col("path")).alias("detail"))
-    described = se.describe_tables(routed, tables, ex.table_key_columns(s)).select(
-        "question_id", F.concat_ws(": ", "table_name", F.coalesce("purpose", F.lit("no description"))).alias("fact"),
-        F.concat(F.lit("key columns: "), F.coalesce("key_columns", F.lit("none")), F.lit(" in "),
-                 F.col("path")).alias("detail"))
-    related = se.find_relationships(routed, _edges(s)).select(
+        F.concat(F.lit("score "), F.col("score").cast("string"), F.lit(" in "), F.col("path")).alias("detail"),
+        F.lit(1).cast("bigint").alias("n"))
+    edges = (_edges(s).groupBy("table_a", "column_a", "table_b", "column_b")
+             .agg(F.min("path").alias("path"), F.max("is_declared").alias("is_declared"),
+                  F.sum("n_uses").alias("n_uses"), F.count(F.lit(1)).alias("n_scripts")))
+    related = se.find_relationships(routed, edges).select(
         "question_id", F.concat("condition", F.when(F.col("is_declared"), F.lit(" (foreign key)"))
                                 .otherwise(F.lit(" (join)"))).alias("fact"),
-        F.concat(F.lit("used in "), F.col("n_uses").cast("string"), F.lit(" joins in "), F.col("path")).alias(
-            "detail"))
+        F.concat(F.lit("used in "), F.col("n_uses").cast("string"), F.lit(" joins, first in "),
+                 F.col("path")).alias("detail"), F.lit(1).cast("bigint").alias("n"))
     assets = se.search_assets(routed, _candidates(spark, folder, s)).select(
-        "question_id", F.concat_ws(" ", "kind", "name").alias("fact"), F.lit("listed asset").alias("detail"))
-    facts = (metric.unionByName(column).unionByName(found).unionByName(described).unionByName(related)
+        "question_id", F.concat_ws(" ", "kind", "name").alias("fact"), F.lit("listed asset").alias("detail"),
+        F.lit(1).cast("bigint").alias("n"))
+    facts = (matched("find_metric", metric_idx).unionByName(matched("find_column", column_idx))
+             .unionByName(matched("describe_tables", describe_idx)).unionByName(found).unionByName(related)
              .unionByName(assets))
-    grouped = facts.groupBy("question_id", "fact").agg(F.count(F.lit(1)).alias("n"), F.min("detail").alias("detail"))
+    grouped = facts.groupBy("question_id", "fact").agg(F.sum("n").alias("n"), F.min("detail").alias("detail"))
     totals = grouped.groupBy("question_id").agg(F.sum("n").alias("n_hits"), F.count(F.lit(1)).alias("n_facts"))
     w = Window.partitionBy("question_id").orderBy(F.desc("n"), "fact")
     top = (grouped.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= ANSWER_FACTS)

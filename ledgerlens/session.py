@@ -75,3 +75,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all task slots when it arrives in fewer partitions.
+
+    Text extraction is CPU-bound per row; a corpus stored in one small file
+    would otherwise be processed by a single task. Large inputs already come
+    in many splits and are left untouched (no shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
