@@ -10,9 +10,11 @@ calls equals the number of running tasks and a failing call only fills the
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,10 @@ def complete_prompts(prompts: DataFrame, client_factory: Callable[[], object], m
 
     ``client_factory`` returns an object with ``complete(messages, max_tokens,
     temperature) -> str``; it is called once per task on the executors.
+    This module is shipped to the workers by value, so the built-in clients
+    work even where the package is not installed on the executors.
     """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
