@@ -42,6 +42,8 @@ def reachability(edges: DataFrame, group: str = "grp", max_rounds: int = 1000) -
             break
         known = cut_lineage(known.unionByName(new))
         frontier = new
+    else:
+        raise RuntimeError(f"reachability did not converge in {max_rounds} rounds")
     return known.withColumnRenamed("g", group)
 
 
@@ -65,4 +67,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         labels = updated
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")
