@@ -59,13 +59,15 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the cut DataFrame.
+def cut_lineage(df: DataFrame, job: str = "lineage_cut") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Used by iterative jobs so that a lost executor recomputes at most one step.
+    Used by iterative jobs so that a lost executor recomputes at most one
+    step; the stored copy is a plain table, so later joins plan normally.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    out = new_work_dir(df.sparkSession, job)
+    df.write.parquet(out)
+    return df.sparkSession.read.parquet(out)
 
 
 def local_path(path: str) -> str:
