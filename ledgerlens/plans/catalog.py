@@ -268,18 +268,17 @@ def build_catalog(statements: DataFrame, out: str) -> dict[str, str]:
 
 
 def catalog_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Build and store the catalog, then report (catalog_table, n_rows, location) from the stored data."""
+    """Build and store the catalog under ``out``, then report (catalog_table, n_rows) from the stored data."""
     out = out or new_work_dir(spark, "catalog")
     paths = build_catalog(statements_of(spark, folder), out)
     parts = []
     for name in CATALOG_TABLES:
         df = spark.read.parquet(paths[name])
         parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-                     .select(F.lit(name).alias("catalog_table"), "n_rows", F.lit(paths[name]).alias("location")))
+                     .select(F.lit(name).alias("catalog_table"), "n_rows"))
     d = spark.read.text(paths["dictionary"])
     parts.append(d.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-                 .select(F.lit("dictionary").alias("catalog_table"), "n_rows",
-                         F.lit(paths["dictionary"]).alias("location")))
+                 .select(F.lit("dictionary").alias("catalog_table"), "n_rows"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
