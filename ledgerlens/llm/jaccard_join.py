@@ -29,7 +29,10 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.storage import stored
 from ledgerlens.llm.words import mix, pieces_of, shingle_sets, split_words
 
-SLOT_BITS = 20  # shingle frequencies are kept for 2**20 buckets of shingles
+SLOT_BITS = 21  # shingle frequencies are kept for 2**21 buckets of shingles
+COMMON = 160    # levels from here on are far beyond chance
+PARITY_WORDS = 8
+WANTED_BITS = 27
 ORDERS = tuple(np.uint64(x) for x in (0x51ED270B, 0xA3C59AC2F1, 0x1F83D9ABFB41BD6B))
 
 
@@ -41,69 +44,106 @@ def _prefix_size(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
+def _fingerprint(shingles: np.ndarray) -> int:
+    """60 bits that stand for a whole set."""
+    return int((mix(shingles).sum(dtype=np.uint64) ^ np.uint64(len(shingles))) >> np.uint64(4))
+
+
 def shingle_levels(docs: DataFrame, text: str, width: int) -> np.ndarray:
-    """How common the shingles of each bucket are over all texts, as a small integer.
+    """How common the shingles of each bucket are over all texts, from 0 to 255.
 
-    Level 0 holds buckets within chance of the mean; each further level has
-    twice the excess. The table has a fixed size, whatever the input.
+    Up to COMMON a level counts sixteenths of a standard deviation, beyond it
+    eighths of a doubling. The table has a fixed size, whatever the input.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLOT_BITS, np.int64)
+        total = np.zeros(1 << SLOT_BITS, np.int32)
         for batch in batches:
             for part in pieces_of(batch, text):
                 sets = list(shingle_sets(split_words(part[text]), width))
-                total += np.bincount(_slots(np.concatenate(sets)), minlength=1 << SLOT_BITS)
+                np.add.at(total, _slots(np.concatenate(sets)), 1)
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
-    counts = docs.select(text).mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.int64))
-    total = counts.treeReduce(np.add) if counts.getNumPartitions() else np.zeros(1 << SLOT_BITS, np.int64)
-    usual = total.mean() + 5 * np.sqrt(total.mean()) + 3
-    return np.ceil(np.log2(np.maximum(total / usual, 1))).astype(np.uint8)
+    counts = docs.select(text).mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.int32).astype(np.float32))
+    total = counts.treeReduce(np.add) if counts.getNumPartitions() else np.zeros(1 << SLOT_BITS, np.float32)
+    z = (total - total.mean()) / np.sqrt(total.mean() + 1)
+    return np.where(z < 8, 16 * (z + 2), COMMON + 8 * np.log2(np.maximum(z, 8) / 8)).clip(0, 255).astype(np.uint8)
 
 
 def _signatures(docs: DataFrame, key: str, text: str, width: int, percent: int, levels) -> DataFrame:
-    """Per row: its key, text_key, set size and set fingerprint (node); and the prefix
-    under the first order, for the first row of each set that a task meets."""
-    id_type = docs.schema[key].dataType.simpleString()
+    """Per row its key, set size (n) and set (node); for the first row of each set that a
+    task meets also the prefix under the first order and the parity bits.
 
+    A node's four highest bits tell how much of the prefix is rare, so that of
+    many near copies the one with the fewest changes has the smallest node.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level, seen = levels.value, set()
         for batch in batches:
             for part in pieces_of(batch, text):
-                sizes, nodes, prefixes = [], [], []
+                sizes, nodes, prefixes, parities = [], [], [], []
                 for s in shingle_sets(split_words(part[text]), width):
-                    node = int((mix(s).sum(dtype=np.uint64) ^ np.uint64(len(s))).astype(np.int64)) if len(s) else None
-                    sizes.append(len(s))
-                    nodes.append(node)
-                    if node is None or node in seen:
-                        prefixes.append(None)
-                        continue
-                    seen.add(node)
-                    rank = (mix(s ^ ORDERS[0]) >> np.uint64(8)) | (level[_slots(s)].astype(np.uint64) << np.uint64(56))
-                    first = np.argpartition(rank, k - 1)[:k] if (k := _prefix_size(len(s), percent)) < len(s) else np.arange(len(s))
-                    prefixes.append(s[first[np.argsort(rank[first])]].astype(np.int64))
+                    node = prefix = parity = None
+                    if n := len(s):
+                        own, k = level[_slots(s)], _prefix_size(n, percent)
+                        rank = (mix(s ^ ORDERS[0]) >> np.uint64(8)) | (own.astype(np.uint64) << np.uint64(56))
+                        first = np.argpartition(rank, k - 1)[:k]
+                        rare = min(7, int(8 * (own[first] < COMMON).mean()))
+                        node = (rare << 60) | _fingerprint(s)
+                        if node not in seen:
+                            seen.add(node)
+                            prefix = s[first[np.argsort(rank[first])]].view(np.int64)
+                            odd = np.bincount((s & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+                            parity = np.packbits(odd.astype(np.uint8)).view(np.int64)
+                    for column, value in zip((sizes, nodes, prefixes, parities), (n, node, prefix, parity)):
+                        column.append(value)
+                longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part[key], part["text_key"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                    ["id", "text_key", "n", "node", "prefix"])
+                    [part[key], pa.array(sizes, pa.int32()), pa.array(nodes, pa.int64()), pa.array(prefixes, longs), pa.array(parities, longs)],
+                    ["id", "n", "node", "prefix", "parity"])
+
+    return docs.select(key, text).mapInArrow(
+        sign, f"id {docs.schema[key].dataType.simpleString()}, n int, node long, prefix array<long>, parity array<long>")
+
+
+def _marked(nodes: DataFrame) -> np.ndarray:
+    """A bit table of fixed size with a mark for each node's fingerprint."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(1 << WANTED_BITS - 3, np.uint8)
+        for batch in batches:
+            at = batch["node"].to_numpy() & ((1 << WANTED_BITS) - 1)
+            np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
+        yield pa.RecordBatch.from_pydict({"bits": pa.array([bits.tobytes()], pa.binary())})
+
+    return nodes.select("node").mapInArrow(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8)).treeReduce(np.bitwise_or)
 
-    return docs.select(key, text, F.xxhash64(text).alias("text_key")).mapInArrow(
-        sign, f"id {id_type}, text_key long, n long, node long, prefix array<long>")
 
+def _shingles(docs: DataFrame, text: str, width: int, percent: int, wanted: DataFrame) -> DataFrame:
+    """Whole sets of the wanted nodes, with their prefixes under the second and third order.
+
+    Texts are read again, as whole sets of all texts would take more room than
+    the texts. The bit table keeps most unwanted ones from being shuffled.
+    """
+    marks = docs.sparkSession.sparkContext.broadcast(_marked(wanted))
 
-def _shingles(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
-    """The whole set of each text, and its prefixes under the second and third order."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, seen, kind = marks.value, set(), pa.list_(pa.int64())
         for batch in batches:
             for part in pieces_of(batch, text):
-                found = [s for s in shingle_sets(split_words(part[text]), width)]
-                other = [[s[np.argsort(mix(s ^ order))[:_prefix_size(len(s), percent)]].astype(np.int64) for s in found] for order in ORDERS[1:]]
-                nodes = [int((mix(s).sum(dtype=np.uint64) ^ np.uint64(len(s))).astype(np.int64)) for s in found]
-                kind = pa.list_(pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes, pa.int64()), pa.array([s.astype(np.int64) for s in found], kind), *(pa.array(o, kind) for o in other)],
-                    ["node", "shingles", "second", "third"])
+                found = []
+                for s in shingle_sets(split_words(part[text]), width):
+                    print_ = _fingerprint(s)
+                    at = print_ & ((1 << WANTED_BITS) - 1)
+                    if bits[at >> 3] >> (at & 7) & 1 and print_ not in seen:
+                        seen.add(print_)
+                        found.append((print_, s.view(np.int64), *(s[np.argsort(mix(s ^ o))[:_prefix_size(len(s), percent)]].view(np.int64) for o in ORDERS[1:])))
+                if found:
+                    prints, *columns = zip(*found)
+                    yield pa.RecordBatch.from_arrays([pa.array(prints, pa.int64()), *(pa.array(c, kind) for c in columns)],
+                                                     ["print", "shingles", "second", "third"])
 
-    return docs.select(text).mapInArrow(sets, "node long, shingles array<long>, second array<long>, third array<long>")
+    found = docs.select(text).mapInArrow(sets, "print long, shingles array<long>, second array<long>, third array<long>")
+    names = wanted.select("node", F.expr(f"node & {(1 << 60) - 1}").alias("print"))
+    return names.join(found, "print").dropDuplicates(["node"]).drop("print")
 
 
 def _fits(a_pos: str, a_n: str, b_pos: str, b_n: str, percent: int):
@@ -112,10 +152,23 @@ def _fits(a_pos: str, a_n: str, b_pos: str, b_n: str, percent: int):
     return (F.col(a_n) - F.col(a_pos) >= need) & (F.col(b_n) - F.col(b_pos) >= need)
 
 
+def _alike(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose sizes or parity bits prove that they differ too much.
+
+    Each shingle flips one of 512 bits, so sets differ in as many shingles as
+    their bits do, at least.
+    """
+    for side in "ab":
+        pairs = pairs.join(parities.select(*(F.col(c).alias(f"{side}{suffix}") for c, suffix in (("node", ""), ("n", "_n"), ("parity", "_parity")))), side)
+    flips = sum(F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i])) for i in range(PARITY_WORDS))
+    total = F.col("a_n") + F.col("b_n")
+    need = F.ceil(percent * total / (100 + percent) - 1e-6)
+    return pairs.where((F.least("a_n", "b_n") >= need) & (flips <= total - 2 * need)).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (a, b), those that all orders admit and whose sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), *(F.col(c).alias(f"a_{c}") for c in ("second", "third", "shingles")))
-    right = sets.select(F.col("node").alias("b"), *(F.col(c).alias(f"b_{c}") for c in ("second", "third", "shingles")))
+    left, right = (sets.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("second", "third", "shingles"))) for side in "ab")
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return (pairs.join(left, "a").join(right, "b")
             .where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
@@ -145,6 +198,13 @@ def link_classes(links: DataFrame) -> DataFrame:
         edges = after
 
 
+def _classes(docs: DataFrame, text: str, width: int, percent: int, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links among candidate pairs, and the classes that they make."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = stored(_verified(pairs, stored(_shingles(docs, text, width, percent, wanted), "shingle_sets"), percent), "links")
+    return links, link_classes(links)
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Each row's key, set size (n_shingles) and class (component_id).
 
@@ -155,31 +215,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     words have an empty set, link with nothing and keep their own key. Every
     input row gives one row, repeated rows and null keys included (nulls don't
     name a class unless all its keys are null). Other columns of ``docs`` are
-    ignored. Sets are told apart by 64-bit fingerprints.
+    ignored. Sets are told apart by 60-bit fingerprints.
     """
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, text, width))
     signed = stored(_signatures(docs, key, text, width, percent, levels), "signatures")
 
     rows = signed.where("prefix IS NOT NULL").select("node", "n", F.posexplode("prefix").alias("pos", "token"))
-    leaders = (rows.groupBy("token").agg(F.min(F.struct("pos", "n", "node")).alias("lead"), F.min("node").alias("low"), F.max("node").alias("high"))
-               .where("low <> high").select("token", F.col("lead.pos").alias("l_pos"), F.col("lead.n").alias("l_n"), F.col("lead.node").alias("leader")))
+    leaders = rows.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
     shared = stored(rows.join(leaders, "token"), "shared_prefixes")
-    offers = (shared.where(F.col("node") != F.col("leader")).where(_fits("pos", "n", "l_pos", "l_n", percent))
-              .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
-
-    wanted = signed.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key"))
-    texts = docs.select(text, F.xxhash64(text).alias("text_key")).join(wanted, "text_key", "left_semi")
-    sets = stored(_shingles(texts, text, width, percent).dropDuplicates(["node"]), "shingle_sets")
-    links = stored(_verified(offers, sets, percent), "links")
-    classes = link_classes(links)
+    parities = signed.where("parity IS NOT NULL").select("node", "n", "parity").dropDuplicates(["node"])
+    offers = stored(_alike(shared.select(F.col("leader").alias("a"), F.col("node").alias("b")).where("a < b").distinct(), parities, percent), "offers")
+    links, classes = _classes(docs, text, width, percent, offers)
 
     named = shared.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lead_root = classes.select(F.col("node").alias("leader"), F.col("root").alias("l_root"))
     named = stored(named.join(lead_root, "leader", "left").withColumn("l_root", F.coalesce("l_root", "leader")), "classed_prefixes")
-    apart = named.where("root <> l_root").select("token", *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "pos", "root", "l_root")))
+    apart = named.where("root <> l_root").select("token", *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "pos", "root")))
     rest = (named.join(apart, "token").where("root <> x_root AND (root = l_root OR node < x_node)").where(_fits("pos", "n", "x_pos", "x_n", percent))
-            .select(F.least("node", "x_node").alias("a"), F.greatest("node", "x_node").alias("b")).distinct().join(offers, ["a", "b"], "left_anti"))
-    classes = link_classes(links.union(_verified(rest, sets, percent)))
+            .select(F.least("node", "x_node").alias("a"), F.greatest("node", "x_node").alias("b")).distinct())
+    rest = stored(_alike(rest, parities, percent).join(offers, ["a", "b"], "left_anti"), "offers")
+    if not rest.isEmpty():
+        more, _ = _classes(docs, text, width, percent, rest)
+        classes = link_classes(links.union(more))
 
     placed = signed.select("id", "n", "node").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("component_id"))

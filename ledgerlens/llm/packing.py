@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from ledgerlens.llm.words import pieces_of
 NEARLY_FULL = 0.995
 FAN_IN = 8
 BINS_PER_TASK = 50_000  # that a later round packs together
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 MARK = "<|endoftext|>"
 
 
@@ -50,8 +51,6 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         plain = [w for w in words if "<|" not in w]
         for a in range(0, len(plain), 1000):  # a mark between words tells where each begins
             some = plain[a:a + 1000]
@@ -67,14 +66,20 @@ class WordEncoder:
         bounds = words.offsets.to_numpy()
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if missing := [w for w in distinct if w not in self.known]:
-            self._learn(missing)
-            self._learn([w for w in distinct if w not in self.known])
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        self._learn([w for w in distinct if w not in self.known])
         ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(coded.indices)
         starts = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset:ids.offset + len(ids) + 1] if len(ids) else np.zeros(1, np.int64)
         return memoryview(ids.buffers()[2] or b""), starts[bounds - bounds[0]]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of this process, which keeps its words from task to task."""
+    return WordEncoder(vocabulary)
+
+
 def best_fit(sizes: Iterable[int], capacity: int) -> list[list[int]]:
     """Pack items, largest first, each into the fullest bin with room for it; returns each bin's items.
 
@@ -124,7 +129,7 @@ def _cut(rows: list, ids: memoryview, starts: np.ndarray, capacity: int, end: by
 
 
 def pack_texts(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0, key: str = "doc_id", text: str = "text",
-               encoder: Callable[[str], WordEncoder] = WordEncoder) -> DataFrame:
+               encoder: Callable[[str], WordEncoder] = word_encoder) -> DataFrame:
     """Tokenise every text, add ``end_id`` and pack all pieces into sequences of at most ``capacity`` ids.
 
     ``vocabulary`` is the content of a tokenizer's JSON file. Only texts longer

@@ -8,9 +8,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.llm.jaccard_join import near_duplicates
+from ledgerlens.llm.merge_dropout import encode_texts
+from ledgerlens.llm.neighbour_graph import nearest_neighbours
 from ledgerlens.llm.packing import pack_texts
+from ledgerlens.llm.quality_classifier import document_statistics, score_quality
+from ledgerlens.llm.storage import stored
 from ledgerlens.sources.tables import table_path
 
 
@@ -32,3 +37,19 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents whose four-word shingles agree to 85 % or more."""
     return near_duplicates(_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document, learned from the labelled ones."""
+    measured = stored(document_statistics(_table(spark, folder, "documents")), "document_statistics")
+    return score_quality(measured, _table(spark, folder, "labels"))
+
+
+def varied_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as piece ids in which a tenth of all merges is skipped."""
+    return encode_texts(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), dropout=0.1, seed=1)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, searched among all."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0, 20)
