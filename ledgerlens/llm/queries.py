@@ -14,10 +14,19 @@ from ledgerlens.llm.jaccard_join import near_duplicates
 from ledgerlens.llm.merge_dropout import encode_texts
 from ledgerlens.llm.neighbour_graph import nearest_neighbours
 from ledgerlens.llm.packing import pack_texts
+from ledgerlens.llm.personal_data import KINDS as PERSONAL_KINDS
+from ledgerlens.llm.personal_data import find_personal_data
 from ledgerlens.llm.quality_classifier import document_statistics, score_quality
+from ledgerlens.llm.quality_rules import judge_documents
+from ledgerlens.llm.secret_scan import KINDS as SECRET_KINDS
+from ledgerlens.llm.secret_scan import find_secrets
+from ledgerlens.llm.spans import digest, listed
 from ledgerlens.llm.storage import stored
+from ledgerlens.llm.url_rules import Rule, judge_urls
 from ledgerlens.sources.tables import table_path
 
+URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -53,3 +62,30 @@ def varied_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, searched among all."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0, 20)
+
+
+def _span_report(found: DataFrame, kinds: tuple[str, ...], added: str, by_place: bool) -> DataFrame:
+    """Per document the number of spans of each kind, a digest of their list, and the list of all spans."""
+    fixed = [(k, F.col(k)) for k in kinds]
+    return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in kinds), digest(listed(fixed, by_place)).alias("base_sha256"),
+                        listed([*fixed, (added, F.col(added))], by_place).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal identifiers."""
+    return _span_report(find_personal_data(_table(spark, folder, "documents")), PERSONAL_KINDS, "context", by_place=False)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials."""
+    return _span_report(find_secrets(_table(spark, folder, "documents")), SECRET_KINDS, "entropy", by_place=True)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether URL_RULES allow each page."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules count in each document, and whether it stays."""
+    return judge_documents(_table(spark, folder, "documents"))
