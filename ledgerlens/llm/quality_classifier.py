@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from ledgerlens.llm.words import Words, hash_words, pieces_of, raw_texts, split_words
 
@@ -95,15 +96,16 @@ def fit(examples: DataFrame) -> Discriminant:
                         np.array([p - np.log(np.diag(f)).sum() for p, f in zip(prior, factors)]))
 
 
-def document_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Key and statistics (x) of every row."""
+def document_statistics(docs: DataFrame, *kept: str, text: str = "text") -> DataFrame:
+    """The columns ``kept`` and the statistics (x) of every row."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces_of(batch, text):
                 x = statistics(part[text])
-                yield pa.RecordBatch.from_arrays([part[key], pa.FixedSizeListArray.from_arrays(x.ravel(), x.shape[1]).cast(pa.list_(pa.float64()))], [key, "x"])
+                columns = [part[c] for c in kept] + [pa.FixedSizeListArray.from_arrays(x.ravel(), x.shape[1]).cast(pa.list_(pa.float64()))]
+                yield pa.RecordBatch.from_arrays(columns, [*kept, "x"])
 
-    return docs.select(key, text).mapInArrow(measure, f"{key} {docs.schema[key].dataType.simpleString()}, x array<double>")
+    return docs.select(*kept, text).mapInArrow(measure, docs.select(*kept).schema.add("x", ArrayType(DoubleType())))
 
 
 def held_out(key: str, folds: int = 5):
@@ -114,9 +116,9 @@ def held_out(key: str, folds: int = 5):
 def score_quality(measured: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", threshold: float = 0.3) -> DataFrame:
     """Score all rows of ``document_statistics`` after learning from those that ``labels`` marks 0 or 1.
 
-    Rows that ``held_out`` names aren't learned from. Returns key, held_out,
-    score (0 to 1, higher: label 1 is likelier) and predicted (1 from
-    ``threshold`` on). Rows with other or no labels are ignored in training; a
+    Rows that ``held_out`` names aren't learned from. Returns all columns
+    but x, held_out, score (0 to 1, higher: label 1 is likelier) and predicted
+    (1 from ``threshold`` on). Rows with other or no labels are ignored in training; a
     row that several labels name counts once for each. Every row is scored,
     repeated rows, null keys and empty texts included.
     """
@@ -126,8 +128,9 @@ def score_quality(measured: DataFrame, labels: DataFrame, key: str = "doc_id", l
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = model.scores(batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1))
-            yield pa.RecordBatch.from_arrays([batch[key], batch["held_out"], pa.array(scores)], [key, "held_out", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(scores)], [*kept, "score"])
 
-    kind = measured.schema[key].dataType.simpleString()
-    scored = measured.select(key, held_out(key).alias("held_out"), "x").mapInArrow(score, f"{key} {kind}, held_out boolean, score double")
+    rows = measured.withColumn("held_out", held_out(key))
+    kept = [c for c in rows.columns if c != "x"]
+    scored = rows.mapInArrow(score, rows.select(*kept).schema.add("score", "double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

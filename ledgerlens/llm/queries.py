@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.jaccard_join import near_duplicates
+from ledgerlens.llm.language_model import score_texts
 from ledgerlens.llm.merge_dropout import encode_texts
 from ledgerlens.llm.neighbour_graph import nearest_neighbours
 from ledgerlens.llm.packing import pack_texts
@@ -50,7 +51,7 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score of every document, learned from the labelled ones."""
-    measured = stored(document_statistics(_table(spark, folder, "documents")), "document_statistics")
+    measured = stored(document_statistics(_table(spark, folder, "documents"), "doc_id"), "document_statistics")
     return score_quality(measured, _table(spark, folder, "labels"))
 
 
@@ -89,3 +90,8 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What the quality rules count in each document, and whether it stays."""
     return judge_documents(_table(spark, folder, "documents"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model of nine tenths of them."""
+    return score_texts(_table(spark, folder, "documents"))

@@ -19,6 +19,7 @@ ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
+_WHOLE = "_whole_row"
 # Least entropy of a window, in bits per character, by the characters of the candidate.
 CLASSES = {"^[0-9]+$": 3.1, "^[0-9a-fA-F]+$": 3.3, "^[0-9a-z_-]+$|^[0-9A-Z_-]+$": 3.7, "": 3.9}
 # Dates, version and build numbers, UUIDs, paths, and words joined by hyphens or underscores.
@@ -73,3 +74,23 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         return ~F.exists(F.concat(*KINDS), lambda s: (s["first"] < span["last"]) & (span["first"] < s["last"]))
 
     return fixed.select(key, *KINDS, F.filter("random", lambda s: apart(s) & _is_secret(s)).alias("entropy"))
+
+
+def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
+    """``docs`` with every span of ``find_secrets`` replaced by ``mask``; overlapping spans become one.
+
+    All rows and columns stay, and texts without secrets stay as they are.
+    """
+    found = find_secrets(docs.withColumn(_WHOLE, F.struct("*")), _WHOLE, text)
+    whole = F.col(_WHOLE)[text]
+
+    def cut(state: Column, span: Column) -> Column:
+        apart = span["first"] >= state["at"]
+        between = F.when(apart, F.concat(F.substring(whole, state["at"] + 1, span["first"] - state["at"]), F.lit(mask))).otherwise("")
+        return F.struct(F.greatest(state["at"], span["last"]).alias("at"), F.concat(state["out"], between).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    masked = F.aggregate(F.array_sort("secrets"), start, cut, lambda s: F.concat(s["out"], F.substring(whole, s["at"] + 1, F.length(whole))))
+    changed = F.when(F.size("secrets") > 0, masked).otherwise(whole)
+    return found.select(_WHOLE, F.concat(*KINDS, "entropy").alias("secrets")).select(
+        *(changed.alias(c) if c == text else F.col(_WHOLE)[c].alias(c) for c in docs.columns))
