@@ -26,13 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.storage import stored, tree_total
 from ledgerlens.llm.words import mix, pieces_of, shingle_sets, split_words
 
 SLOT_BITS = 21  # shingle frequencies are kept for 2**21 buckets of shingles
 COMMON = 160    # levels from here on are far beyond chance
 PARITY_WORDS = 8
-WANTED_BITS = 27
+WANTED_BITS = 25
 ORDERS = tuple(np.uint64(x) for x in (0x51ED270B, 0xA3C59AC2F1, 0x1F83D9ABFB41BD6B))
 
 
@@ -64,7 +64,7 @@ def shingle_levels(docs: DataFrame, text: str, width: int) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
     counts = docs.select(text).mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.int32).astype(np.float32))
-    total = counts.treeReduce(np.add) if counts.getNumPartitions() else np.zeros(1 << SLOT_BITS, np.float32)
+    total = tree_total(counts, np.add, np.zeros(1 << SLOT_BITS, np.float32))
     z = (total - total.mean()) / np.sqrt(total.mean() + 1)
     return np.where(z < 8, 16 * (z + 2), COMMON + 8 * np.log2(np.maximum(z, 8) / 8)).clip(0, 255).astype(np.uint8)
 
@@ -114,7 +114,8 @@ def _marked(nodes: DataFrame) -> np.ndarray:
             np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
         yield pa.RecordBatch.from_pydict({"bits": pa.array([bits.tobytes()], pa.binary())})
 
-    return nodes.select("node").mapInArrow(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8)).treeReduce(np.bitwise_or)
+    tables = nodes.select("node").mapInArrow(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
+    return tree_total(tables, np.bitwise_or, np.zeros(1 << WANTED_BITS - 3, np.uint8))
 
 
 def _shingles(docs: DataFrame, text: str, width: int, percent: int, wanted: DataFrame) -> DataFrame:
@@ -221,13 +222,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     signed = stored(_signatures(docs, key, text, width, percent, levels), "signatures")
 
     rows = signed.where("prefix IS NOT NULL").select("node", "n", F.posexplode("prefix").alias("pos", "token"))
-    leaders = rows.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
+    leaders = rows.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.count("*").alias("holders")).where("leader < last").drop("last")
     shared = stored(rows.join(leaders, "token"), "shared_prefixes")
     parities = signed.where("parity IS NOT NULL").select("node", "n", "parity").dropDuplicates(["node"])
     offers = stored(_alike(shared.select(F.col("leader").alias("a"), F.col("node").alias("b")).where("a < b").distinct(), parities, percent), "offers")
     links, classes = _classes(docs, text, width, percent, offers)
 
-    named = shared.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # The two holders of a shingle have been compared; only shingles with more can still link classes.
+    named = shared.where("holders > 2").drop("holders").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lead_root = classes.select(F.col("node").alias("leader"), F.col("root").alias("l_root"))
     named = stored(named.join(lead_root, "leader", "left").withColumn("l_root", F.coalesce("l_root", "leader")), "classed_prefixes")
     apart = named.where("root <> l_root").select("token", *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "pos", "root")))

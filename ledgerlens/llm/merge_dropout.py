@@ -6,7 +6,8 @@ same text then has many segmentations, all of which decode to it.
 
 No piece joins the end of a word with the space after it, so a text is the
 sequence of its words, each with the spaces before it. A word has a few
-variants, chosen by its place in the text, and each is worked out once.
+variants, chosen by its place in the text, and each is worked out once. Long
+words, which seldom come twice, have one variant for each seed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from ledgerlens.llm.words import mix, pieces_of
 
 SPACE = "▁"
 VARIANTS = 4
+LONG_WORD = 8
 CACHED_WORDS = 1_000_000
 _CHUNK = re.compile(" *[^ ]+| +")
 _MASK = 2 ** 64 - 1
@@ -86,6 +88,8 @@ class PieceCoder:
         choice = (mix(np.arange(len(words), dtype=np.uint64) + np.uint64((key * 0x2545F491 + self.seed) & _MASK)) % np.uint64(VARIANTS)).tolist()
         known, out = self.known, []
         for word, variant in zip(words, choice):
+            if len(word) > LONG_WORD:
+                variant = 0
             ids = known[variant].get(word)
             if ids is None:
                 if sum(map(len, known)) > CACHED_WORDS:

@@ -89,10 +89,16 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     words = spans(F.col("text"), IDENTIFIER, where=F.col("text").rlike("[0-9]"), context=CONTEXT)
     found = stored(fixed.select(F.monotonically_increasing_id().alias("row"), "id", *KINDS, words.alias("words")), "personal_data")
 
-    within = [F.when(F.exists(k, lambda s: (s["first"] < F.col("w.last")) & (F.col("w.first") < s["last"])), k) for k in KINDS]
+    def hit(kind: str) -> Column:
+        span = F.get(F.filter(kind, lambda s: (s["first"] < F.col("w.last")) & (F.col("w.first") < s["last"])), F.lit(0))
+        return F.when(span.isNotNull(), F.struct(F.lit(kind).alias("kind"), span["value"].alias("value"), (F.col("w.first") <= span["first"]).alias("begins")))
+
+    # Of the words of a seed only the first counts, and it stands for the whole seed.
     pattern = F.lower(F.regexp_extract("w.before", rf"([^{WHITE}]+[{WHITE}]+[^{WHITE}]+)[{WHITE}]+$", 1))
     seen = (found.where(F.size("words") > 0).select("row", *KINDS, F.explode("words").alias("w"))
-            .select("row", "w.first", "w.last", "w.value", pattern.alias("pattern"), F.coalesce(*within).alias("kind")).where("pattern <> ''"))
+            .select("row", "w.first", "w.last", "w.value", pattern.alias("pattern"), F.coalesce(*map(hit, KINDS)).alias("seed"))
+            .where("pattern <> '' AND (seed IS NULL OR seed.begins)")
+            .select("row", "first", "last", "pattern", F.coalesce("seed.value", "value").alias("value"), F.col("seed.kind").alias("kind")))
     new = (seen.where("kind IS NULL").join(_learned_patterns(seen).select("pattern"), "pattern").groupBy("row")
            .agg(F.array_sort(F.collect_list(F.struct("first", "last", "value", F.lit("").alias("before")))).alias("context")))
     return found.join(new, "row", "left").select(F.col("id").alias(key), *KINDS, F.coalesce("context", F.array().cast(SPAN)).alias("context"))

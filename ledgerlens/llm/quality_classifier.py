@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from ledgerlens.llm.storage import tree_total
 from ledgerlens.llm.words import Words, hash_words, pieces_of, raw_texts, split_words
 
 SHRINKAGE = 0.15   # share of the pooled covariance in that of each class
@@ -79,7 +80,7 @@ def fit(examples: DataFrame) -> Discriminant:
                 total[k] += own.T @ own
         yield pa.RecordBatch.from_pydict({"sums": pa.array([total.tobytes()], pa.binary())})
 
-    sums = examples.mapInArrow(moments, "sums binary").rdd.map(lambda row: np.frombuffer(row[0]).reshape(2, 1 + d, 1 + d)).treeReduce(np.add)
+    sums = tree_total(examples.mapInArrow(moments, "sums binary").rdd.map(lambda row: np.frombuffer(row[0]).reshape(2, 1 + d, 1 + d)), np.add, np.zeros((2, 1 + d, 1 + d)))
 
     def describe(total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mean = total[0, 1:] / max(total[0, 0], 1)
