@@ -54,11 +54,18 @@ STRING_OR_COMMENT = r"(')(?:[^']|'')*+'|--[^\n]*+|/\*[\s\S]*?\*/"
 # ---------------------------------------------------------------- nesting
 
 _STR = r"'[^']*+'"
-_P1 = r"\((?:[^()']++|" + _STR + r")*+\)"
-_P2 = r"\((?:[^()']++|" + _STR + "|" + _P1 + r")*+\)"
-BALANCED = r"\((?:[^()']++|" + _STR + "|" + _P2 + r")*+\)"
+NESTING = 16  # levels of parentheses that the patterns follow
+
+
+def _inner(levels: int) -> str:
+    """Text whose parentheses match, nested up to ``levels`` deep."""
+    deeper = r"|\(" + _inner(levels - 1) + r"\)" if levels else ""
+    return r"(?:[^()']++|" + _STR + deeper + r")*+"
+
+
+BALANCED = r"\(" + _inner(NESTING) + r"\)"
 # Content of a balanced group, without the outer parentheses.
-BALANCED_INNER = r"(?:[^()']++|" + _STR + "|" + _P2 + r")*+"
+BALANCED_INNER = _inner(NESTING)
 
 # One item of a comma-separated list, commas inside parentheses or strings kept.
 LIST_ITEM = r"(?:[^,()']++|" + _STR + "|" + BALANCED + r")++"
@@ -67,7 +74,8 @@ LIST_ITEM = r"(?:[^,()']++|" + _STR + "|" + BALANCED + r")++"
 CLAUSE_WORDS = ("on|using|left|right|full|inner|cross|outer|natural|join|where|group|order|having"
                 "|limit|union|from|select|as|set|values|into")
 _NOT_CLAUSE_WORD = r"(?!(?:" + CLAUSE_WORDS + r")\b)"
-_WORD_START_NOT = r"(?!(?<![\w])(?:{words})\b)"
+# One whole word, unless it is one of ``words``.
+_WORD_NOT = r"(?<!\w)(?!(?:{words})\b)\w++"
 
 # ---------------------------------------------------------------- statement kinds
 
@@ -101,7 +109,7 @@ INLINE_REFERENCE = r"(?i)\breferences\s+([^\s(]+)\s*\(\s*([^)]*?)\s*\)"
 
 # The select list of the first SELECT: everything up to its top-level FROM.
 SELECT_LIST = (r"(?i)\bselect\s+(?:distinct\s+)?((?:" + _STR + "|" + BALANCED + "|"
-               + _WORD_START_NOT.format(words="from") + r"[^()'])*+)")
+               + _WORD_NOT.format(words="from") + r"|[^()'\w]++)*+)")
 ITEM_ALIAS = r"(?is)^(.*?)\s+as\s+([^\s,()]+)\s*$"
 AFTER_LAST_DOT = r"([^.]*)$"
 
@@ -113,8 +121,8 @@ SOURCE_TABLE = r"(?i)\b(?:from|join)\s+([^\s,;()]+)"
 # other than ',()' that do not start a clause word.
 _METRIC_WORDS = "from|select|where|join|on|group|order|having|union|limit|as|into|values"
 METRIC_ITEM = (r"(?i)(?:\bselect\s+(?:distinct\s+)?|,)\s*((?:" + _STR + r"|\((?!\s*select\b)"
-               + BALANCED_INNER + r"\)|" + _WORD_START_NOT.format(words=_METRIC_WORDS)
-               + r"[^,()'])+?)\s+as\s+([A-Za-z_]\w*+)\b")
+               + BALANCED_INNER + r"\)|" + _WORD_NOT.format(words=_METRIC_WORDS)
+               + r"|\s++|[^,()'\w\s]++)+?)\s+as\s+([A-Za-z_]\w*+)\b")
 AGGREGATE_CALL = r"(?i)(?:sum|count|avg|min|max|group_concat)\("
 
 # JOIN clauses: type, joined table (or derived table), optional alias, optional ON condition.
@@ -123,15 +131,12 @@ JOIN_CLAUSE = (r"(?i)\b(?:(left|right|full)(?:\s+outer)?\s+|(?:inner|cross)\s+)?
                r"([^\s(),;]+|" + BALANCED + r")"
                r"(?:\s+(?:as\s+)?" + _NOT_CLAUSE_WORD + r"([A-Za-z_]\w*+))?"
                r"(?:\s+on\s+((?:" + _STR + "|" + BALANCED + "|"
-               + _WORD_START_NOT.format(words=_COND_WORDS) + r"[^()';])+))?")
+               + _WORD_NOT.format(words=_COND_WORDS) + r"|[^()';\w]++)++))?")
 FROM_ALIAS = (r"(?i)\bfrom\s+([^\s(),;]+)(?:\s+(?:as\s+)?" + _NOT_CLAUSE_WORD + r"([A-Za-z_]\w*+))?")
 DERIVED_ALIAS = (r"(?i)\b(?:from|join)\s*" + BALANCED + r"\s*(?:as\s+)?" + _NOT_CLAUSE_WORD
                  + r"([A-Za-z_]\w*+)")
 EQUALITY = r"([\w.$`\"\[\]]+)\s*=\s*([\w.$`\"\[\]]+)"
 
-# Identifier words of a statement, plain and dotted.
-IDENTIFIER = r"[A-Za-z0-9_]+(?:\.[A-Za-z0-9_]+)*"
-
 QUOTES = r"[`\"\[\]]"
 
 
@@ -157,6 +162,11 @@ def mask_strings_and_comments(c: Column) -> Column:
     return F.regexp_replace(c, STRING_OR_COMMENT, "$1$1 ")
 
 
+def without_comments(c: Column) -> Column:
+    """Remove comments; string literals stay as they are."""
+    return F.regexp_replace(c, r"('[^']*+')|--[^\n]*+|/\*[\s\S]*?\*/", "$1")
+
+
 def statement_kind(body: Column) -> Column:
     expr = F.lit("other")
     for kind, pattern in reversed(KIND_PATTERNS):

@@ -54,7 +54,7 @@ def _declared_columns(statements: DataFrame) -> DataFrame:
     """(path, stmt_no, table_name, items) of CREATE TABLE statements, items split at top-level commas."""
     s = statements.filter(F.col("kind") == F.lit("create_table"))
     return s.select("path", "stmt_no", _table_name(F.col("body")).alias("table_name"),
-                    _create_items(F.col("body")).alias("items"))
+                    _create_items(st.without_comments(F.col("body"))).alias("items"))
 
 
 def _select_items(body: Column) -> Column:
@@ -88,7 +88,7 @@ def extract_columns(statements: DataFrame) -> DataFrame:
 
     ctas = statements.filter(F.col("kind") == F.lit("create_table_as")).select(
         "path", "stmt_no", _table_name(F.col("body")).alias("table_name"),
-        F.posexplode(_select_items(F.col("body"))).alias("i", "item"))
+        F.posexplode(_select_items(st.without_comments(F.col("body")))).alias("i", "item"))
     has_alias = F.col("item").rlike(st.ITEM_ALIAS)
     derived = ctas.select(
         "path", "stmt_no", "table_name", (F.col("i") + 1).cast("int").alias("position"),
@@ -137,7 +137,7 @@ def extract_joins(statements: DataFrame) -> DataFrame:
     names and derived-table aliases resolved to NULL.
     """
     s = statements.filter(F.col("kind").isin(*QUERY_KINDS))
-    body = F.col("body")
+    body = st.without_comments(F.col("body"))
     joins = F.arrays_zip(
         _extract_all(body, st.JOIN_CLAUSE, 1).alias("jtype"),
         _extract_all(body, st.JOIN_CLAUSE, 2).alias("jtable"),
@@ -180,7 +180,7 @@ def extract_metrics(statements: DataFrame) -> DataFrame:
     CREATE TABLE ... AS are not metrics.
     """
     s = statements.filter(F.col("kind").isin(*QUERY_KINDS))
-    body = F.col("body")
+    body = st.without_comments(F.col("body"))
     items = F.arrays_zip(_extract_all(body, st.METRIC_ITEM, 1).alias("e"),
                          _extract_all(body, st.METRIC_ITEM, 2).alias("m"))
     m = s.select("path", "stmt_no", "comment", F.posexplode(items).alias("i", "x"))
@@ -224,7 +224,7 @@ def metric_sources(statements: DataFrame) -> DataFrame:
     tables in parentheses give none. Computed within each statement row.
     """
     s = statements.filter(F.col("kind").isin(*QUERY_KINDS))
-    body = F.col("body")
+    body = st.without_comments(F.col("body"))
     masked = st.mask_strings_and_comments(body)
     sources = F.array_distinct(F.filter(F.transform(_extract_all(masked, st.SOURCE_TABLE, 1), st.unquote),
                                         lambda x: x != F.lit("")))

@@ -18,23 +18,19 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Answering rules sent as the system message of every prompt.
-SYSTEM_RULES = "\n".join([
-    "You answer questions about a database using only the SQL code you are given.",
-    "Rules:",
-    "1. Answer in bullet points.",
-    "2. State only facts that follow from the SQL code.",
-    "3. When the SQL code does not hold the answer, say so plainly.",
-    "4. When describing a table, give its name, its purpose and its key columns.",
-    "5. For relationships between tables, give the exact join conditions or foreign keys.",
-    "6. Be concise and stay on the question.",
-    "7. Use the same terms throughout the answer.",
-])
-
-ANSWER_LAYOUT = ("Answer in this layout:\n"
-                 "<strong>Direct Answer:</strong>\n[a short answer]\n\n"
-                 "<strong>Supporting Details:</strong>\n[the relevant parts of the SQL code]\n\n"
-                 "<strong>Additional Context:</strong>\n[other facts worth knowing]")
+# What every prompt asks of the model, sent as its system message.
+SYSTEM_RULES = """You explain a data warehouse to the people who query it. Your only source is the SQL script in the message.
+
+Describe a table by its name, what it is for and its key columns, and say whether the script declares it or derives it from others. Explain how tables relate by quoting the join condition or foreign key exactly as written. If one metric has several formulas, list each with the statement it comes from.
+
+Never add facts from outside the script. If it doesn't settle the question, say that the SQL lacks the answer.
+
+Write short bullet points, and call each thing by the one name the script gives it."""
+
+ANSWER_LAYOUT = """Reply under three headings:
+<strong>Direct Answer:</strong> what was asked, in one or two bullets
+<strong>Supporting Details:</strong> the statements that prove it
+<strong>Additional Context:</strong> related tables or metrics, if any"""
 
 PROMPT_SCHEMA = "question_id bigint, messages array<struct<role:string,content:string>>"
 COMPLETION_SCHEMA = "question_id bigint, reply string, error string"
@@ -45,18 +41,6 @@ def user_message(question: Column, sql_text: Column) -> Column:
                     F.lit(ANSWER_LAYOUT))
 
 
-def build_prompts(questions: DataFrame, context: DataFrame) -> DataFrame:
-    """(question_id, messages) pairing the fixed rules with each question and its SQL context.
-
-    ``questions`` has (question_id, question); ``context`` has (question_id, text).
-    """
-    j = questions.join(context, "question_id")
-    messages = F.array(
-        F.named_struct(F.lit("role"), F.lit("system"), F.lit("content"), F.lit(SYSTEM_RULES)),
-        F.named_struct(F.lit("role"), F.lit("user"), F.lit("content"), user_message(F.col("question"), F.col("text"))))
-    return j.select("question_id", messages.alias("messages"))
-
-
 def complete_prompts(prompts: DataFrame, client_factory: Callable[[], object], max_tokens: int = 2000,
                      temperature: float = 0.3) -> DataFrame:
     """(question_id, reply, error): one completion per prompt.

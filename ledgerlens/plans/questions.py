@@ -125,10 +125,6 @@ def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
         "question_id", "intent", F.lit(se.NOT_FOUND_MESSAGE).alias("message"))
 
 
-# Facts shown per answer section; the context line always reports the full counts.
-ANSWER_FACTS = 10
-
-
 def _fact_index(df: DataFrame, word, fact, detail) -> DataFrame:
     """(word, fact, n, detail): identical facts counted once per matching word.
 
@@ -144,8 +140,8 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly one three-section bulleted answer per distinct question.
 
     Each search contributes (question_id, fact, detail, n) rows, where n
-    counts the catalog occurrences of the fact; the most frequent facts are
-    listed, and the context states how many matches and distinct facts were
+    counts the catalog occurrences of the fact; every distinct fact is listed,
+    the most frequent first, and the context states how many matches and distinct facts were
     found in total. Questions with no match say that the SQL code lacks the
     information.
     """
@@ -188,7 +184,7 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     grouped = facts.groupBy("question_id", "fact").agg(F.sum("n").alias("n"), F.min("detail").alias("detail"))
     totals = grouped.groupBy("question_id").agg(F.sum("n").alias("n_hits"), F.count(F.lit(1)).alias("n_facts"))
     w = Window.partitionBy("question_id").orderBy(F.desc("n"), "fact")
-    top = (grouped.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= ANSWER_FACTS)
+    top = (grouped.withColumn("r", F.row_number().over(w))
            .groupBy("question_id").agg(F.array_sort(F.collect_list(F.struct("r", "fact", "detail", "n"))).alias("top")))
     bullet = F.lit("• ")
     direct = F.array_join(F.transform("top", lambda x: F.concat(bullet, x["fact"])), "\n")
