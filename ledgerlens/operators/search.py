@@ -165,23 +165,24 @@ def relationship_edges(foreign_keys: DataFrame, joins: DataFrame) -> DataFrame:
         (F.max("declared") > 0).alias("is_declared"), F.sum("used").cast("bigint").alias("n_uses"))
 
 
-def find_relationships(routed: DataFrame, edges: DataFrame) -> DataFrame:
+def find_relationships(routed: DataFrame, edges: DataFrame, tables: DataFrame) -> DataFrame:
     """Links of the tables a relationship question names.
 
     With one named table, all its links; with several, the links between
-    named tables. Output: question_id, path, table_a, table_b, condition,
-    is_declared, n_uses.
+    named tables, none if they have none. Output: question_id, path, table_a,
+    table_b, condition, is_declared, n_uses.
 
     Each link is exploded into its (one or two) end tables and joined once to
     the question words; the number of named ends per (question, link) and
     the number of named tables per question then decide which links count.
+    A table is named if it is created by a script or is an end of a link.
     """
     w = _words_of(routed, "find_relationships")
     key = ["path", "table_a", "column_a", "table_b", "column_b", "is_declared", "n_uses"]
     ends = edges.select(*key, F.explode(F.array_distinct(F.array("table_a", "table_b"))).alias("word"))
     hits = w.join(ends, "word")
-    n_named = hits.select("question_id", "word").distinct().groupBy("question_id").agg(
-        F.count(F.lit(1)).alias("n_named"))
+    known = tables.select(F.lower("table_name").alias("word")).union(ends.select("word")).distinct()
+    n_named = w.join(known, "word", "left_semi").groupBy("question_id").agg(F.count(F.lit(1)).alias("n_named"))
     per_link = hits.groupBy("question_id", *key).agg(F.count(F.lit(1)).alias("named_ends"))
     kept = per_link.join(n_named, "question_id").filter(
         (F.col("n_named") == 1) | (F.col("named_ends") == 2) | (F.col("table_a") == F.col("table_b")))

@@ -78,8 +78,15 @@ def _edges(statements: DataFrame) -> DataFrame:
     return se.relationship_edges(ex.extract_foreign_keys(statements), ex.extract_joins(statements))
 
 
+def _links(statements: DataFrame) -> DataFrame:
+    """Each distinct link once for all scripts, with the first script that has it."""
+    return _edges(statements).groupBy("table_a", "column_a", "table_b", "column_b").agg(
+        F.min("path").alias("path"), F.max("is_declared").alias("is_declared"), F.sum("n_uses").alias("n_uses"))
+
+
 def find_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    return se.find_relationships(routed_of(spark, folder), _edges(statements_of(spark, folder)))
+    s = statements_of(spark, folder)
+    return se.find_relationships(routed_of(spark, folder), _edges(s), ex.extract_tables(s))
 
 
 def _candidates(spark: SparkSession, folder: str, statements: DataFrame) -> DataFrame:
@@ -96,8 +103,11 @@ def _answered_ids(spark: SparkSession, folder: str, routed: DataFrame, statement
     """question_ids whose routed search finds something (semi joins, no full results)."""
     tables = ex.extract_tables(statements)
     columns = ex.extract_columns(statements)
-    metric = se.find_metric(routed, ex.extract_metrics(statements)).select("question_id")
-    column = se.find_column(routed, columns).select("question_id")
+    metric = (se._words_of(routed, "find_metric")
+              .join(ex.extract_metrics(statements).select(F.lower("metric_name").alias("word")), "word", "left_semi")
+              .select("question_id"))
+    column = (se._words_of(routed, "find_column")
+              .join(columns.select(F.lower("column_name").alias("word")), "word", "left_semi").select("question_id"))
     described = (se._words_of(routed, "describe_tables")
                  .join(tables.select(F.lower("table_name").alias("word")), "word", "left_semi").select("question_id"))
     searched = (se._terms_of(routed, "search_tables")
@@ -106,12 +116,7 @@ def _answered_ids(spark: SparkSession, folder: str, routed: DataFrame, statement
               .join(_candidates(spark, folder, statements)
                     .select(F.explode(se.name_terms(F.col("name"))).alias("term")), "term", "left_semi")
               .select("question_id"))
-    fk = ex.extract_foreign_keys(statements)
-    jn = ex.extract_joins(statements)
-    linked = (fk.select(F.lower("table_name").alias("word")).unionByName(fk.select(F.lower("ref_table").alias("word")))
-              .unionByName(jn.select(F.lower("left_table").alias("word")))
-              .unionByName(jn.select(F.lower("right_table").alias("word"))).filter(F.col("word").isNotNull()))
-    related = (se._words_of(routed, "find_relationships").join(linked, "word", "left_semi").select("question_id"))
+    related = se.find_relationships(routed, _links(statements), tables).select("question_id")
     return metric.unionByName(column).unionByName(described).unionByName(searched).unionByName(
         assets).unionByName(related).distinct()
 
@@ -167,10 +172,7 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
         "question_id", F.col("table_name").alias("fact"),
         F.concat(F.lit("score "), F.col("score").cast("string"), F.lit(" in "), F.col("path")).alias("detail"),
         F.lit(1).cast("bigint").alias("n"))
-    edges = (_edges(s).groupBy("table_a", "column_a", "table_b", "column_b")
-             .agg(F.min("path").alias("path"), F.max("is_declared").alias("is_declared"),
-                  F.sum("n_uses").alias("n_uses"), F.count(F.lit(1)).alias("n_scripts")))
-    related = se.find_relationships(routed, edges).select(
+    related = se.find_relationships(routed, _links(s), tables).select(
         "question_id", F.concat("condition", F.when(F.col("is_declared"), F.lit(" (foreign key)"))
                                 .otherwise(F.lit(" (join)"))).alias("fact"),
         F.concat(F.lit("used in "), F.col("n_uses").cast("string"), F.lit(" joins, first in "),

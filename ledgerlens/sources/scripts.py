@@ -11,10 +11,11 @@ def scan_scripts(spark: SparkSession, root: str, pattern: str = "*.sql") -> Data
 
     Each file is read whole (``wholetext``), so line ends, carriage returns,
     a byte-order mark and markup are kept; empty files give no row. The id is
-    the path relative to ``root`` with '/' separators.
+    the path relative to ``root`` with '/' separators. Spark takes files and
+    folders whose names begin with '_' or '.' for its own and reads none of them.
     """
     df = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
     prefix = "/" + (root.split(":", 1)[1] if root.startswith("file:") else root).strip("/") + "/"
-    full = F.col("_metadata.file_path")
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     rel = F.substring(full, F.locate(prefix, full) + F.lit(len(prefix)), F.lit(1 << 30))
     return df.select(rel.alias("script_id"), F.col("value").alias("text")).filter(F.col("text") != F.lit(""))

@@ -7,6 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import search as se
 from ledgerlens.plans import questions as qp
 from tests import corpus
 from tests.helpers import write_tables
@@ -81,6 +82,17 @@ def test_find_relationships(spark, folder):
         (6, "accounts_7", "purchaselines_7", "accounts_7.accountkey = purchaselines_7.accountkey", True, 2)]
 
 
+def test_named_table_without_links_gives_no_other_links(spark):
+    asked = spark.createDataFrame([(1, "How are Orders and Invoices related?"), (2, "How are Orders and Customers related?"),
+                                   (3, "What is Orders related to?")], "question_id bigint, question string")
+    tables = spark.createDataFrame([("Orders",), ("Invoices",), ("Customers",)], "table_name string")
+    links = spark.createDataFrame([("a.sql", "customers", "id", "orders", "customer_id", True, 1)],
+                                  "path string, table_a string, column_a string, table_b string, column_b string, "
+                                  "is_declared boolean, n_uses bigint")
+    rows = se.find_relationships(se.route_questions(asked), links, tables).collect()
+    assert sorted(r.question_id for r in rows) == [2, 3]
+
+
 def test_search_assets(spark, folder):
     rows = {(r.question_id, r.kind, r.name) for r in qp.search_assets(spark, folder).collect()}
     assert (7, "metric", "MeanLines") in rows
