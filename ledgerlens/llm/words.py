@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 4_000_000
-WORDS_PER_BLOCK = 250_000
+BATCH_BYTES = 2_000_000
+WORDS_PER_BLOCK = 32_768
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = False
