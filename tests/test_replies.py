@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import sys
+
+from pyspark import cloudpickle
 
 from ledgerlens.plans import replies as rp
 from tests.helpers import write_tables
@@ -21,6 +24,31 @@ REPLIES = [
 ]
 
 
+class HalfBrokenClient:
+    """Made up for the test: fails on one question and repeats the others' prompt."""
+
+    def complete(self, messages, max_tokens, temperature):
+        if "broken" in messages[1]["content"]:
+            raise ValueError("no answer")
+        return f"{max_tokens} {temperature} {messages[1]['content']}"
+
+
+def test_prompts_hold_question_and_script_and_errors_stay_in_their_row(spark):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    stamp = datetime.datetime(2024, 1, 1)
+    folder = write_tables(spark, {
+        "questions": ("question_id bigint, question string, asked_at timestamp_ntz, asked_by string",
+                      [(1, "What is Sales?", stamp, "u"), (2, "A broken one", stamp, "u"), (1, "What is Sales?", stamp, "u")]),
+        "sql_scripts": ("path string, text string, modified_at timestamp_ntz",
+                        [("b.sql", "SELECT 2", stamp), ("a.sql", "CREATE TABLE Sales (id INT);", stamp)])})
+    prompts = {r.question_id: r.messages for r in rp.question_prompts(spark, folder).collect()}
+    assert set(prompts) == {1, 2} and [m.role for m in prompts[1]] == ["system", "user"]
+    assert "what is sales?" in prompts[1][1].content and "CREATE TABLE Sales (id INT);" in prompts[1][1].content
+    rows = {r.question_id: r for r in rp.complete_prompts(spark, folder, HalfBrokenClient).collect()}
+    assert rows[1].reply == f"2000 0.3 {prompts[1][1].content}" and rows[1].error is None
+    assert rows[2].reply is None and rows[2].error == "ValueError: no answer"
+
+
 def _folder(spark):
     stamp = datetime.datetime(2024, 1, 1)
     rows = [(a, b, c, d, e, stamp, 100 * a) for a, b, c, d, e in REPLIES]
