@@ -153,18 +153,16 @@ def _fits(a_pos: str, a_n: str, b_pos: str, b_n: str, percent: int):
     return (F.col(a_n) - F.col(a_pos) >= need) & (F.col(b_n) - F.col(b_pos) >= need)
 
 
-def _alike(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose sizes or parity bits prove that they differ too much.
+def _alike(a: str, b: str, percent: int):
+    """Whether the sizes (n) and parity bits of two sets leave open that they are similar enough.
 
-    Each shingle flips one of 512 bits, so sets differ in as many shingles as
-    their bits do, at least.
+    ``a`` and ``b`` begin the names of their columns. Each shingle flips one of
+    512 bits, so sets differ in as many shingles as their bits do, at least.
     """
-    for side in "ab":
-        pairs = pairs.join(parities.select(*(F.col(c).alias(f"{side}{suffix}") for c, suffix in (("node", ""), ("n", "_n"), ("parity", "_parity")))), side)
-    flips = sum(F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i])) for i in range(PARITY_WORDS))
-    total = F.col("a_n") + F.col("b_n")
+    flips = sum(F.bit_count(F.col(f"{a}parity")[i].bitwiseXOR(F.col(f"{b}parity")[i])) for i in range(PARITY_WORDS))
+    total = F.col(f"{a}n") + F.col(f"{b}n")
     need = F.ceil(percent * total / (100 + percent) - 1e-6)
-    return pairs.where((F.least("a_n", "b_n") >= need) & (flips <= total - 2 * need)).select("a", "b")
+    return (F.least(f"{a}n", f"{b}n") >= need) & (flips <= total - 2 * need)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -225,17 +223,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     leaders = rows.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.count("*").alias("holders")).where("leader < last").drop("last")
     shared = stored(rows.join(leaders, "token"), "shared_prefixes")
     parities = signed.where("parity IS NOT NULL").select("node", "n", "parity").dropDuplicates(["node"])
-    offers = stored(_alike(shared.select(F.col("leader").alias("a"), F.col("node").alias("b")).where("a < b").distinct(), parities, percent), "offers")
+    offers = shared.select(F.col("leader").alias("a"), F.col("node").alias("b")).where("a < b").distinct()
+    for side in "ab":
+        offers = offers.join(parities.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("n", "parity"))), side)
+    offers = stored(offers.where(_alike("a_", "b_", percent)).select("a", "b"), "offers")
     links, classes = _classes(docs, text, width, percent, offers)
 
     # The two holders of a shingle have been compared; only shingles with more can still link classes.
     named = shared.where("holders > 2").drop("holders").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lead_root = classes.select(F.col("node").alias("leader"), F.col("root").alias("l_root"))
     named = stored(named.join(lead_root, "leader", "left").withColumn("l_root", F.coalesce("l_root", "leader")), "classed_prefixes")
-    apart = named.where("root <> l_root").select("token", *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "pos", "root")))
-    rest = (named.join(apart, "token").where("root <> x_root AND (root = l_root OR node < x_node)").where(_fits("pos", "n", "x_pos", "x_n", percent))
+    mixed = (named.join(named.where("root <> l_root").select("token").distinct(), "token", "left_semi")
+             .join(parities.select("node", "parity"), "node"))
+    apart = mixed.where("root <> l_root").select("token", *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "pos", "root", "parity")))
+    rest = (mixed.join(apart, "token").where("root <> x_root AND (root = l_root OR node < x_node)")
+            .where(_fits("pos", "n", "x_pos", "x_n", percent) & _alike("", "x_", percent))
             .select(F.least("node", "x_node").alias("a"), F.greatest("node", "x_node").alias("b")).distinct())
-    rest = stored(_alike(rest, parities, percent).join(offers, ["a", "b"], "left_anti"), "offers")
+    rest = stored(rest.join(offers, ["a", "b"], "left_anti"), "offers")
     if not rest.isEmpty():
         more, _ = _classes(docs, text, width, percent, rest)
         classes = link_classes(links.union(more))
