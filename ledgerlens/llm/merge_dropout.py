@@ -4,15 +4,17 @@ Merges are done in the order of the pieces' scores, as in plain encoding, but
 each candidate merge may be skipped, as a hash keyed by a seed decides. The
 same text then has many segmentations, all of which decode to it.
 
-No piece joins the end of a word with the space after it, so a text is the
-sequence of its words, each with the spaces before it. A word has a few
-variants, chosen by its place in the text, and each is worked out once. Long
-words, which seldom come twice, have one variant for each seed.
+No piece joins the end of a word with the space after it, nor characters that
+stand together in no piece, such as letters and punctuation. A text is thus cut
+into words, each with the spaces before it, without losing a merge. A word has
+a few variants, chosen by its place in the text, and each is worked out once.
+Long words, which seldom come twice, have one variant for each seed.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -27,10 +29,21 @@ SPACE = "▁"
 VARIANTS = 4
 LONG_WORD = 8
 CACHED_WORDS = 1_000_000
-_CHUNK = re.compile(" *[^ ]+| +")
 _MASK = 2 ** 64 - 1
 
 
+def word_pattern(pieces: list[str]) -> re.Pattern[str]:
+    """Matches runs of characters that pieces may join, with the spaces before them."""
+    group: dict[str, set[str]] = {}
+    for piece in pieces:
+        joined = set(piece.lstrip(SPACE))
+        if len(joined) and not joined <= group.get(piece[-1], set()):
+            joined = joined.union(*(group.get(c, ()) for c in joined))
+            group.update(dict.fromkeys(joined, joined))
+    classes = {id(g): "".join(map(re.escape, sorted(g))) for g in group.values() if SPACE not in g}
+    return re.compile(" *(?:" + "".join(f"[{c}]+|" for c in sorted(classes.values(), key=len, reverse=True)) + r"[^ ])| +")
+
+
 class PieceCoder:
     """Encoding with merge-dropout, and decoding, by one model."""
 
@@ -41,63 +54,70 @@ class PieceCoder:
         size = pieces.get_piece_size()
         names = [pieces.id_to_piece(i) for i in range(size)]
         plain = [i for i in range(size) if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i))]
-        self.ranks = {names[i]: (-pieces.get_score(i), i) for i in plain}
+        self.ids = {names[i]: i for i in plain}
+        self.order = [names[i] for i in sorted(plain, key=lambda i: (-pieces.get_score(i), i))]
+        self.ranks = {name: rank << 32 for rank, name in enumerate(self.order)}
         self.bytes = [next(i for i in range(size) if pieces.is_byte(i) and int(names[i][1:-1], 16) == b) for b in range(256)]
         raw = [b""] * size
         for i in plain:
             raw[i] = names[i].replace(SPACE, " ").encode()
         for b, i in enumerate(self.bytes):
             raw[i] = bytes([b])
+        self.words = word_pattern([names[i] for i in plain if len(names[i].lstrip(SPACE)) > 1])
         self.raw = pa.array(raw, pa.large_binary())
         self.bound, self.seed, self.known = int(dropout * 2 ** 32), seed, [{} for _ in range(VARIANTS)]
 
     def segment(self, word: str, variant: int) -> list[int]:
-        """The ids of one word, in which spaces are SPACE."""
+        """The ids of one word, in which spaces are SPACE.
+
+        The agenda holds candidate merges as numbers: the rank of the piece that
+        they make, then their place in the word. An odd key times such a number
+        decides whether the merge is skipped.
+        """
         symbols: list[str | None] = list(word)
-        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        ranks, key = self.ranks, (self.seed * VARIANTS + variant + 1) * 0x9E3779B97F4A7C15
-        agenda = [(*ranks[pair], i, pair) for i, pair in enumerate(map(str.__add__, word, word[1:])) if pair in ranks]
-        agenda = [(score, i, pair, piece) for score, piece, i, pair in agenda]
+        size = len(word)
+        before, after = list(range(-1, size)), list(range(1, size + 2))
+        rank_of, order, bound = self.ranks.get, self.order, self.bound
+        key = ((self.seed * VARIANTS + variant + 1) * 0x9E3779B97F4A7C15 & _MASK) | 1
+        agenda = [rank + i for i, pair in enumerate(map(str.__add__, word, word[1:])) if (rank := rank_of(pair)) is not None]
         heapify(agenda)
         while agenda:
-            _, i, pair, piece = heappop(agenda)
+            merge = heappop(agenda)
+            i, pair = merge & 0xFFFFFFFF, order[merge >> 32]
             j = after[i]
-            if symbols[i] is None or j >= len(symbols) or symbols[i] + symbols[j] != pair:
+            left, right = symbols[i], symbols[j] if j < size else None
+            if left is None or right is None or left + right != pair or (merge * key >> 32) & 0xFFFFFFFF < bound:
                 continue
-            if self.bound:
-                x = (key ^ (piece << 20) ^ i) * 0xBF58476D1CE4E5B9 & _MASK
-                if ((x ^ x >> 29) * 0x94D049BB133111EB & _MASK) >> 32 < self.bound:
-                    continue
             symbols[i], symbols[j] = pair, None
             after[i] = k = after[j]
-            if k < len(symbols):
+            if k < size:
                 before[k] = i
-                if (found := ranks.get(longer := pair + symbols[k])):
-                    heappush(agenda, (found[0], i, longer, found[1]))
-            if (h := before[i]) >= 0 and (found := ranks.get(longer := symbols[h] + pair)):
-                heappush(agenda, (found[0], h, longer, found[1]))
+                if (rank := rank_of(pair + symbols[k])) is not None:
+                    heappush(agenda, rank + i)
+            if (h := before[i]) >= 0 and (rank := rank_of(symbols[h] + pair)) is not None:
+                heappush(agenda, rank + h)
         ids: list[int] = []
         for s in symbols:
             if s is not None:
-                ids += [ranks[s][1]] if s in ranks else [self.bytes[b] for b in s.encode()]
+                ids += [self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()]
         return ids
 
     def encode(self, text: str, key: int) -> bytes:
         """The ids of a text as 32-bit integers; ``key`` varies the choice of variants."""
-        words = _CHUNK.findall(" " + text) if text else []
+        words = self.words.findall(" " + text) if text else []
         choice = (mix(np.arange(len(words), dtype=np.uint64) + np.uint64((key * 0x2545F491 + self.seed) & _MASK)) % np.uint64(VARIANTS)).tolist()
-        known, out = self.known, []
-        for word, variant in zip(words, choice):
-            if len(word) > LONG_WORD:
-                variant = 0
-            ids = known[variant].get(word)
-            if ids is None:
-                if sum(map(len, known)) > CACHED_WORDS:
-                    for x in known:
-                        x.clear()
-                ids = known[variant][word] = np.array(self.segment(word.replace(" ", SPACE), variant), np.int32).tobytes()
-            out.append(ids)
-        return b"".join(out)
+        if sum(map(len, self.known)) > CACHED_WORDS:
+            for known in self.known:
+                known.clear()
+        find = [known.get for known in self.known]
+        return b"".join([find[variant](word) or self._learn(word, variant) for word, variant in zip(words, choice)])
+
+    def _learn(self, word: str, variant: int) -> bytes:
+        variant = 0 if len(word) > LONG_WORD else variant
+        known = self.known[variant]
+        if word not in known:
+            known[word] = array("i", self.segment(word.replace(" ", SPACE), variant)).tobytes()
+        return known[word]
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The texts of lists of ids."""
