@@ -122,7 +122,7 @@ SOURCE_TABLE = r"(?i)\b(?:from|join)\s+([^\s,;()]+)"
 _METRIC_WORDS = "from|select|where|join|on|group|order|having|union|limit|as|into|values"
 METRIC_ITEM = (r"(?i)(?:\bselect\s+(?:distinct\s+)?|,)\s*((?:" + _STR + r"|\((?!\s*select\b)"
                + BALANCED_INNER + r"\)|" + _WORD_NOT.format(words=_METRIC_WORDS)
-               + r"|\s++|[^,()'\w\s]++)+?)\s+as\s+([A-Za-z_]\w*+)\b")
+               + r"|\s++(?!as\b)|[^,()'\w\s]++)++)\s+as\s+([A-Za-z_]\w*+)\b")
 AGGREGATE_CALL = r"(?i)(?:sum|count|avg|min|max|group_concat)\("
 
 # JOIN clauses: type, joined table (or derived table), optional alias, optional ON condition.

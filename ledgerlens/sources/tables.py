@@ -24,6 +24,10 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
     "order_details": [("order_detail_id", "bigint"), ("order_id", "bigint"), ("product_id", "bigint"),
                       ("quantity", "int"), ("unit_price", "decimal(10,2)")],
     "sql_scripts": [("path", "string"), ("text", "string"), ("modified_at", "timestamp_ntz")],
+    "script_changes": [("change_id", "bigint"), ("path", "string"), ("text", "string"),
+                       ("changed_at", "timestamp_ntz"), ("changed_by", "string")],
+    "script_owners": [("rule_id", "bigint"), ("path_prefix", "string"), ("owner", "string"),
+                      ("since", "timestamp_ntz")],
     "questions": [("question_id", "bigint"), ("question", "string"), ("asked_at", "timestamp_ntz"),
                   ("asked_by", "string")],
     "question_labels": [("question_id", "bigint"), ("intent", "string"), ("labeled_by", "string"),

@@ -27,6 +27,13 @@ def test_comments_and_nesting_keep_metrics_and_joins(spark):
     assert [r.condition for r in ex.extract_joins(query).collect()] == ["t.a = u.a"]
 
 
+def test_long_expressions_and_conditions(spark):
+    total, condition = " + ".join(["price"] * 5000), " AND ".join(["t.a = u.a"] * 4000)
+    query = statement(spark, "select", f"SELECT {total}  AS total, b AS c FROM t JOIN u ON {condition}")
+    assert [(r.metric_name, r.expression) for r in ex.extract_metrics(query).orderBy("item_no").collect()] == [("total", total), ("c", "b")]
+    assert [r.condition for r in ex.extract_joins(query).collect()] == [condition]
+
+
 def test_answers_list_every_fact(spark, sf001):
     most = questions.answer_questions(spark, sf001).select(F.max(F.size(F.split("direct_answer", "\n")))).first()[0]
     assert most > 100
