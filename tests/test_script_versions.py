@@ -79,3 +79,15 @@ def test_reply_jobs_match_duckdb(spark, data_root, name):
     path = f"{data_root}/{name}"
     for job, sql in ((reply_quality.question_answer_feedback, reply_quality.QUESTION_ANSWER_FEEDBACK_SQL), (reply_quality.reply_reuse, reply_quality.REPLY_REUSE_SQL)):
         assert_same(rows_of(job(spark, path)), duck_rows(duck(path), sql))
+
+
+def test_stale_definitions_match_a_plain_search(spark, sf001):
+    found = sv._definitions(sv.current_scripts(spark, sf001)).collect()
+    want = {}
+    for d in found:
+        newer = [o for o in found if (o.db, o.key) == (d.db, d.key) and o.place.age < d.place.age and set(o.columns) != set(d.columns)]
+        if newer:
+            best = min(newer, key=lambda o: (o.place.age, o.path, -o.stmt_no))
+            want[d.path, d.stmt_no] = (best.path, best.stmt_no, sorted({c.name for c in set(best.columns) ^ set(d.columns)}))
+    got = {(r.path, r.stmt_no): (r.newer_path, r.newer_stmt_no, r.changed_columns) for r in sv.stale_scripts(spark, sf001).collect()}
+    assert want and got == want
