@@ -3,9 +3,8 @@
 Lines are normalised and hashed, and for each host the documents that hold a
 line are counted. Lines beyond the limit are boilerplate: they count as
 removed, and a document that loses nearly all its words that way is rejected.
-Copies of a document count as one, so that a text isn't taken for boilerplate
-because it was copied. They are told by the smallest hash among their lines,
-which most edits leave as it is.
+Exact copies of a document count as one, so that a text isn't taken for
+boilerplate because it was copied. Documents that differ anywhere count each.
 """
 
 from __future__ import annotations
@@ -85,16 +84,15 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
         return F.struct(F.xxhash64("host", normal).alias("line"), F.size(_words(line)).alias("n"))
 
     counted = stored(rows.select(
-        "row", "id", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        "row", "id", F.xxhash64("text").alias("document"), F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"), F.transform("lines", hashed).alias("lines")), "document_lines")
 
-    document = F.array_min(F.col("lines.line")).alias("document")
-    shared = (counted.select(F.explode(F.array_distinct(F.col("lines.line"))).alias("line"), document).distinct()
+    shared = (counted.select(F.explode(F.array_distinct(F.col("lines.line"))).alias("line"), "document").distinct()
               .groupBy("line").count().where(F.col("count") > SHARED_BY).select("line"))
     lost = counted.select("row", F.inline("lines")).join(shared, "line").groupBy("row").agg(F.sum("n").alias("n_shared_words"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = 100 * (F.col("n_words") - F.col("n_shared_words")) >= LEAST_LEFT * F.col("n_words")
-    return (counted.drop("lines").join(lost, "row", "left").withColumn("n_shared_words", F.coalesce("n_shared_words", F.lit(0)))
+    return (counted.drop("lines", "document").join(lost, "row", "left").withColumn("n_shared_words", F.coalesce("n_shared_words", F.lit(0)))
             .withColumn("base_failed", failed).withColumn("kept", ~failed & left).drop("row").withColumnRenamed("id", key))
