@@ -1,18 +1,19 @@
 """Varied byte-pair segmentations with the pieces of a trained SentencePiece model.
 
 Merges are done in the order of the pieces' scores, as in plain encoding, but
-each candidate merge may be skipped, as a hash keyed by a seed decides. The
-same text then has many segmentations, all of which decode to it.
+each candidate merge may be skipped, by chance and anew for every word of a
+text. The same text then has many segmentations, all of which decode to it.
 
 No piece joins the end of a word with the space after it, nor characters that
 stand together in no piece, such as letters and punctuation. A text is thus cut
-into words, each with the spaces before it, without losing a merge. A word has
-a few variants, chosen by its place in the text, and each is worked out once.
-Long words, which seldom come twice, have one variant for each seed.
+into words, each with the spaces before it, without losing a merge. A hash of
+seed, key and place decides which steps of a word are skipped. The same word
+with the same steps skipped always gives the same ids, so these are kept.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from collections.abc import Iterator
@@ -26,10 +27,9 @@ from pyspark.sql import DataFrame
 from ledgerlens.llm.words import mix, pieces_of
 
 SPACE = "▁"
-VARIANTS = 4
-LONG_WORD = 8
 CACHED_WORDS = 1_000_000
 _MASK = 2 ** 64 - 1
+_NEVER = 2 ** 62
 
 
 def word_pattern(pieces: list[str]) -> re.Pattern[str]:
@@ -65,20 +65,26 @@ class PieceCoder:
             raw[i] = bytes([b])
         self.words = word_pattern([names[i] for i in plain if len(names[i].lstrip(SPACE)) > 1])
         self.raw = pa.array(raw, pa.large_binary())
-        self.bound, self.seed, self.known = int(dropout * 2 ** 32), seed, [{} for _ in range(VARIANTS)]
+        self.rate = -math.inf if dropout <= 0 else -0.0 if dropout >= 1 else 1 / math.log1p(-dropout)
+        # For each word: the number of steps without a skip, the ids, and the same by the next step skipped.
+        self.seed, self.n_known, self.known = seed, 0, {}
 
-    def segment(self, word: str, variant: int) -> list[int]:
-        """The ids of one word, in which spaces are SPACE.
+    def _next_skip(self, skip: int, state: int) -> tuple[int, int]:
+        """The step skipped after step ``skip``, and the state that gives the one after it."""
+        state = (state * 0xD1342543DE82EF95 + 0x9E3779B97F4A7C15) & _MASK
+        return skip + 1 + int(math.log(((state >> 12) + 0.5) * 2.0 ** -52) * self.rate), state
+
+    def segment(self, word: str, skip: int, state: int) -> tuple[int, list[int], int]:
+        """The number of steps, the ids of one word, in which spaces are SPACE, and the number of skips.
 
         The agenda holds candidate merges as numbers: the rank of the piece that
-        they make, then their place in the word. An odd key times such a number
-        decides whether the merge is skipped.
+        they make, then their place in the word. A step takes the first one that
+        is still possible; ``skip`` is the first step that doesn't merge it.
         """
         symbols: list[str | None] = list(word)
         size = len(word)
         before, after = list(range(-1, size)), list(range(1, size + 2))
-        rank_of, order, bound = self.ranks.get, self.order, self.bound
-        key = ((self.seed * VARIANTS + variant + 1) * 0x9E3779B97F4A7C15 & _MASK) | 1
+        rank_of, order, step, skips = self.ranks.get, self.order, -1, 0
         agenda = [rank + i for i, pair in enumerate(map(str.__add__, word, word[1:])) if (rank := rank_of(pair)) is not None]
         heapify(agenda)
         while agenda:
@@ -86,7 +92,12 @@ class PieceCoder:
             i, pair = merge & 0xFFFFFFFF, order[merge >> 32]
             j = after[i]
             left, right = symbols[i], symbols[j] if j < size else None
-            if left is None or right is None or left + right != pair or (merge * key >> 32) & 0xFFFFFFFF < bound:
+            if left is None or right is None or left + right != pair:
+                continue
+            step += 1
+            if step == skip:
+                skip, state = self._next_skip(skip, state)
+                skips += 1
                 continue
             symbols[i], symbols[j] = pair, None
             after[i] = k = after[j]
@@ -100,24 +111,34 @@ class PieceCoder:
         for s in symbols:
             if s is not None:
                 ids += [self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()]
-        return ids
+        return step + 1, ids, skips
 
     def encode(self, text: str, key: int) -> bytes:
-        """The ids of a text as 32-bit integers; ``key`` varies the choice of variants."""
+        """The ids of a text as 32-bit integers; ``key`` varies the steps skipped."""
         words = self.words.findall(" " + text) if text else []
-        choice = (mix(np.arange(len(words), dtype=np.uint64) + np.uint64((key * 0x2545F491 + self.seed) & _MASK)) % np.uint64(VARIANTS)).tolist()
-        if sum(map(len, self.known)) > CACHED_WORDS:
-            for known in self.known:
-                known.clear()
-        find = [known.get for known in self.known]
-        return b"".join([find[variant](word) or self._learn(word, variant) for word, variant in zip(words, choice)])
-
-    def _learn(self, word: str, variant: int) -> bytes:
-        variant = 0 if len(word) > LONG_WORD else variant
-        known = self.known[variant]
-        if word not in known:
-            known[word] = array("i", self.segment(word.replace(" ", SPACE), variant)).tobytes()
-        return known[word]
+        start = mix(mix(np.array([key & _MASK], np.uint64)) + np.uint64(self.seed & _MASK))
+        states = mix(start + np.arange(len(words), dtype=np.uint64))
+        skips = np.minimum(np.log(((states >> np.uint64(12)) + 0.5) * 2.0 ** -52) * self.rate, _NEVER).astype(np.int64)
+        if self.n_known > CACHED_WORDS:
+            self.known.clear()
+            self.n_known = 0
+        find, vary = self.known.get, self._vary
+        return b"".join([node[1] if (node := find(word)) and skip >= node[0] else vary(word, skip, state)
+                         for word, skip, state in zip(words, skips.tolist(), states.tolist())])
+
+    def _vary(self, word: str, skip: int, state: int) -> bytes:
+        known, name, depth, first = self.known, word, 0, (skip, state)
+        while (node := known.get(name)) and skip < node[0]:
+            known, name, depth = node[2], skip, depth + 1
+            skip, state = self._next_skip(skip, state)
+        if node:
+            return node[1]
+        steps, ids, skips = self.segment(word.replace(" ", SPACE), *first)
+        coded = array("i", ids).tobytes()
+        if skips == depth:
+            known[name] = (steps, coded, {})
+            self.n_known += 1
+        return coded
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The texts of lists of ids."""

@@ -1,5 +1,6 @@
 """The language model, the quality classifier and merge-dropout on small made-up texts."""
 
+import collections
 import math
 import zlib
 
@@ -53,3 +54,18 @@ def test_encodings_decode_to_their_texts(spark, dropout):
     same = [r.ids == (None if texts[r.doc_id] is None else plain.encode(texts[r.doc_id])) for r in coded.collect()]
     assert all(same) == (dropout == 0)
     assert {r.doc_id: r.text for r in merge_dropout.decode_texts(coded, model).collect()} == dict(enumerate(texts))
+
+
+@pytest.mark.parametrize("word", ["the", "window", "international"])
+def test_every_occurrence_is_varied_by_itself(word):
+    import sentencepiece
+
+    model, n = tokenizer_file("piece_bpe_32k.model"), 5000
+    coder, plain = merge_dropout.PieceCoder(model, 0.1, seed=3), sentencepiece.SentencePieceProcessor(model_proto=model)
+    codes = [coder.encode(word, key) for key in range(n)]
+    got = collections.Counter(tuple(np.frombuffer(c, np.int32).tolist()) for c in codes)
+    want = collections.Counter(tuple(plain.encode(word, enable_sampling=True, alpha=0.1, nbest_size=-1)) for _ in range(n))
+    assert all(abs(got[ids] - want[ids]) < 0.04 * n for ids in got | want) and 0.6 < len(got) / len(want) < 1.6
+    inside = coder.encode(" ".join([word] * n), 1)
+    fresh = merge_dropout.PieceCoder(model, 0.1, seed=3)
+    assert fresh.encode(" ".join([word] * n), 1) == inside and [fresh.encode(word, key) for key in reversed(range(n))] == codes[::-1]
