@@ -31,8 +31,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return _without(docs, judge_documents(_named(docs), key=ROW).where("NOT kept"))
+    """Drop documents that the quality rules reject, and from the others lines that many of a host share."""
+    others = F.struct(*(c for c in docs.columns if c not in ("text", "n_chars")), (F.col("n_chars") - F.length("text")).alias("n_chars"))
+    kept = judge_documents(docs.withColumn(ROW, others), key=ROW).where("kept").select(f"{ROW}.*", "text")
+    return kept.withColumn("n_chars", F.col("n_chars") + F.length("text")).select(docs.columns)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

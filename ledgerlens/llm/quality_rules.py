@@ -1,8 +1,8 @@
 """Quality rules for documents, with lines that many documents of a host share.
 
 Lines are normalised and hashed, and for each host the documents that hold a
-line are counted. Lines beyond the limit are boilerplate: they count as
-removed, and a document that loses nearly all its words that way is rejected.
+line are counted. Lines beyond the limit are boilerplate: they are removed, and
+a document that loses nearly all its words that way is rejected.
 Exact copies of a document count as one, so that a text isn't taken for
 boilerplate because it was copied. Documents that differ anywhere count each.
 """
@@ -65,7 +65,7 @@ def repeated_words(words: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """One row per document: key, counts, base_failed and kept.
+    """One row per document: key, counts, base_failed, kept, and the text without shared lines.
 
     n_words and word_chars count words and their characters, n_symbols
     characters of SYMBOLS, n_dup_lines lines with a word that equal an earlier
@@ -75,24 +75,29 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
     lines. Null texts count as empty, a null host is a host of its own. Repeated
     rows and null keys are judged like any others. Other columns are ignored.
     """
-    lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: line.rlike(rf"[^{WHITE}]"))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(host).alias("host"),
-                       F.coalesce(F.col(text), F.lit("")).alias("text"), lines.alias("lines"), _words(F.coalesce(F.col(text), F.lit(""))).alias("words"))
-
-    def hashed(line: Column) -> Column:
-        normal = F.regexp_replace(F.lower(F.trim(line)), "[0-9]+", "0")
-        return F.struct(F.xxhash64("host", normal).alias("line"), F.size(_words(line)).alias("n"))
-
-    counted = stored(rows.select(
-        "row", "id", F.xxhash64("text").alias("document"), F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+    content = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.col(key).alias("id"), F.col(host).alias("host"), F.col(text).alias("given"), content.alias("text"), F.xxhash64(F.col(host).isNull(), host, content).alias("document"))
+    normal = F.regexp_replace(F.lower(F.trim("line")), "[0-9]+", "0")
+    placed = stored(rows.select("document", "host", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.col("line").rlike(rf"[^{WHITE}]"))
+                    .select("document", "place", F.xxhash64("host", normal).alias("line")), "document_lines")
+    shared = placed.select("line", "document").distinct().groupBy("line").count().where(F.col("count") > SHARED_BY).select("line")
+    lost = placed.join(shared, "line").groupBy("document").agg(F.collect_set("place").alias("places"))
+
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(rf"[^{WHITE}]"))
+    counted = rows.withColumns({"lines": lines, "words": _words(F.col("text"))}).select(
+        "document", "id", "given", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"), F.transform("lines", hashed).alias("lines")), "document_lines")
+        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"))
+
+    def others(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "places")
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
 
-    shared = (counted.select(F.explode(F.array_distinct(F.col("lines.line"))).alias("line"), "document").distinct()
-              .groupBy("line").count().where(F.col("count") > SHARED_BY).select("line"))
-    lost = counted.select("row", F.inline("lines")).join(shared, "line").groupBy("row").agg(F.sum("n").alias("n_shared_words"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = 100 * (F.col("n_words") - F.col("n_shared_words")) >= LEAST_LEFT * F.col("n_words")
-    return (counted.drop("lines", "document").join(lost, "row", "left").withColumn("n_shared_words", F.coalesce("n_shared_words", F.lit(0)))
-            .withColumn("base_failed", failed).withColumn("kept", ~failed & left).drop("row").withColumnRenamed("id", key))
+    cut = F.when(F.col("places").isNotNull(), _let(F.split("given", "\n"), others)).otherwise(F.col("given"))
+    n_shared = F.when(F.col("places").isNotNull(), F.col("n_words") - F.size(_words(F.col("left")))).otherwise(0)
+    return (counted.join(lost, "document", "left").withColumn("left", cut).withColumn("n_shared_words", n_shared.cast("long"))
+            .select(F.col("id").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_shared_words",
+                    failed.alias("base_failed"), (~failed & left).alias("kept"), F.col("left").alias(text)))
