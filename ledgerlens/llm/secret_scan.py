@@ -4,6 +4,8 @@ A candidate is a long run of key characters. A window slides over it, and the
 Shannon entropy of the window is kept up to date from the counts of the
 character that enters and the one that leaves. What counts as high depends on
 the candidate's class of characters. Forms on an allow-list are left alone.
+Dates and plain folders before a candidate are cut off. What is left is tested
+as a whole, since keys may hold slashes, and if that fails part by part.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.spans import spans
+from ledgerlens.llm.spans import SPAN, spans
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
@@ -22,9 +24,12 @@ WINDOW = 20
 _WHOLE = "_whole_row"
 # Least entropy of a window, in bits per character, by the characters of the candidate.
 CLASSES = {"^[0-9]+$": 3.1, "^[0-9a-fA-F]+$": 3.3, "^[0-9a-z_-]+$|^[0-9A-Z_-]+$": 3.7, "": 3.9}
-# Dates, version and build numbers, UUIDs, paths, and words joined by hyphens or underscores.
-ALLOWED = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}", r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^/?(?:[a-z0-9_-]{1,15}/){2}",
-           r"^[A-Za-z]+(?:[_-](?:[A-Za-z]{1,30}|[0-9]{1,4})){2,20}$", r"^[0-9_=+/-]+$")
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T_-]?+"
+LEAD = rf"^(?:{_DATE})?+(?:/?(?:[a-z0-9_-]{{1,15}}/){{2,200}}+)?+"
+PART = rf"{_DATE}|[^/]++"
+# UUIDs, words joined by hyphens or underscores, version and build numbers.
+ALLOWED = (r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[A-Za-z]+(?:[_-](?:[A-Za-z]{1,30}|[0-9]{1,4})){2,20}$",
+           r"^[0-9_=+/-]+$")
 
 
 def peak_entropy(value: Column) -> Column:
@@ -54,7 +59,7 @@ def _is_secret(span: Column) -> Column:
     for pattern, least in reversed([x for x in CLASSES.items() if x[0]]):
         limit = F.when(value.rlike(pattern), least).otherwise(limit)
     allowed = value.rlike("|".join(f"(?:{p})" for p in ALLOWED))
-    return ~allowed & (peak_entropy(value) >= limit)
+    return (F.length(value) >= WINDOW) & value.rlike("[0-9]") & ~allowed & (peak_entropy(value) >= limit)
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -73,7 +78,18 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     def apart(span: Column) -> Column:
         return ~F.exists(F.concat(*KINDS), lambda s: (s["first"] < span["last"]) & (span["first"] < s["last"]))
 
-    return fixed.select(key, *KINDS, F.filter("random", lambda s: apart(s) & _is_secret(s)).alias("entropy"))
+    def secrets(span: Column) -> Column:
+        def moved(part: Column) -> Column:
+            return F.struct((part["first"] + span["first"]).alias("first"), (part["last"] + span["first"]).alias("last"), part["value"].alias("value"), part["before"].alias("before"))
+
+        def secret(s: Column) -> Column:
+            return apart(s) & _is_secret(s)
+
+        rest = F.regexp_replace(span["value"], LEAD, "")
+        whole = F.struct((span["last"] - F.length(rest)).alias("first"), span["last"].alias("last"), rest.alias("value"), F.lit("").alias("before"))
+        return F.when(secret(whole), F.array(whole)).otherwise(F.filter(F.transform(spans(span["value"], PART), moved), secret))
+
+    return fixed.select(key, *KINDS, F.flatten(F.transform("random", secrets)).cast(SPAN).alias("entropy"))
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
