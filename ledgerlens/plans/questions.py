@@ -116,7 +116,11 @@ def _answered_ids(spark: SparkSession, folder: str, routed: DataFrame, statement
               .join(_candidates(spark, folder, statements)
                     .select(F.explode(se.name_terms(F.col("name"))).alias("term")), "term", "left_semi")
               .select("question_id"))
-    related = se.find_relationships(routed, _links(statements), tables).select("question_id")
+    keys, joins = ex.extract_foreign_keys(statements), ex.extract_joins(statements)
+    linked = (keys.select(F.explode(F.array("table_name", "ref_table")).alias("name"))
+              .unionByName(joins.select(F.explode(F.array("left_table", "right_table")).alias("name"))))
+    related = (se._words_of(routed, "find_relationships")
+               .join(linked.select(F.lower("name").alias("word")), "word", "left_semi").select("question_id"))
     return metric.unionByName(column).unionByName(described).unionByName(searched).unionByName(
         assets).unionByName(related).distinct()
 

@@ -111,6 +111,18 @@ def test_unanswered_and_answers(spark, folder):
         assert a.answer.count("<strong>") == 3 and a.direct_answer.startswith("• ")
 
 
+def test_one_linked_table_answers_a_relationship_question(spark):
+    stamp = datetime.datetime(2024, 1, 1)
+    asked = ["How are Accounts_7 and PurchaseLines_8 related?", "How are Accounts_7 and Digest_7 related?", "How is Digest_7 related?"]
+    folder = write_tables(spark, {
+        "sql_scripts": (corpus.SCRIPTS_SCHEMA, corpus.corpus_rows(9)),
+        "questions": ("question_id bigint, question string, asked_at timestamp_ntz, asked_by string",
+                      [(i, q, stamp, "user") for i, q in enumerate(asked)]),
+        "asset_lists": ("list_id bigint, kind string, names array<string>, updated_at timestamp_ntz", [(1, "APIs", [], stamp)]),
+    })
+    assert [(r.question_id, r.intent) for r in qp.unanswered_questions(spark, folder).collect()] == [(2, "find_relationships")]
+
+
 def test_asset_inventory_positions(spark, folder):
     rows = sorted((r.list_id, r.kind, r.position, r.name) for r in qp.asset_inventory(spark, folder).collect())
     assert rows == [(1, "Tables ", 1, "users"), (1, "Tables ", 3, "orders"), (1, "Tables ", 4, "users"),
