@@ -23,6 +23,7 @@ from ledgerlens.llm.secret_scan import KINDS as SECRET_KINDS
 from ledgerlens.llm.secret_scan import find_secrets
 from ledgerlens.llm.spans import digest, listed
 from ledgerlens.llm.storage import stored
+from ledgerlens.llm.toxicity import score_toxicity
 from ledgerlens.llm.url_rules import Rule, judge_urls
 from ledgerlens.sources.tables import table_path
 
@@ -95,3 +96,8 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document under a model of nine tenths of them."""
     return score_texts(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score of every document, learned from the labelled ones."""
+    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

@@ -60,10 +60,13 @@ def raw_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of every text; a word never reaches over the end of its text."""
+def split_words(texts: pa.Array, inside: np.ndarray = _IS_WORD) -> Words:
+    """The words of every text; a word never reaches over the end of its text.
+
+    ``inside`` tells for each of the 256 bytes whether it belongs to words.
+    """
     data, offsets = raw_texts(texts)
-    word = _IS_WORD[data]
+    word = inside[data]
     edge = offsets[(offsets > 0) & (offsets < len(data))]
     opens = word.copy()
     opens[1:] &= ~word[:-1]
