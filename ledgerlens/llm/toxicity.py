@@ -35,7 +35,7 @@ IDENTITY_TERMS = (
      "transgender", "queer", "straight", "disabled", "deaf", "blind", "elderly"),
 )
 MAX_EXAMPLES = 20_000      # about so many labelled texts are learned from, chosen by their keys' hashes
-EXAMPLE_FILES = 16         # of so many texts, so that each pass over them has a fixed number of tasks
+EXAMPLE_PARTS = 8          # of so many texts, so that each pass over them has a fixed number of tasks and results
 BITS = 18                  # of a bucket's number
 BEGINNINGS = (4, 5, 6, 7)  # bytes
 SCALE = 5.0
@@ -112,10 +112,10 @@ def _total(examples: DataFrame, work: Callable[[np.ndarray, np.ndarray, np.ndarr
                 own = work(batch["label"].fill_null(-1).to_numpy(zero_copy_only=False), rows, lists.flatten().to_numpy(), batch["shares"].flatten().to_numpy())
                 total = own if total is None else total + own
         if total is not None:
-            yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"total": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
     parts = examples.mapInArrow(run, "total binary").collect()
-    return sum((np.frombuffer(row["total"]) for row in parts), np.zeros(size))
+    return sum((np.frombuffer(row["total"], np.float32) for row in parts), np.zeros(size))
 
 
 def descend(slope: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray) -> np.ndarray:
@@ -159,7 +159,7 @@ class Weights(NamedTuple):
 def fit(texts: DataFrame, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, fairness: float = FAIRNESS) -> Weights:
     """Fit to rows (text, label int 0 or 1). Without examples of both labels, every text gets the same score."""
     size = 1 << BITS
-    examples = stored(_examples(texts.repartition(EXAMPLE_FILES), groups), "toxicity_examples")
+    examples = stored(_examples(texts.repartition(EXAMPLE_PARTS), groups), "toxicity_examples").coalesce(EXAMPLE_PARTS)
 
     def count(labels, rows, buckets, shares):
         seen = [np.bincount(buckets[labels[rows] == k], minlength=size) for k in (0, 1)]
