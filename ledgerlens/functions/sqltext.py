@@ -2,10 +2,10 @@
 
 Everything here runs inside Spark's JVM regex engine (``rlike``,
 ``regexp_extract_all``, ``regexp_replace``), row by row and without a
-shuffle. The patterns recognise the constructs scripts use - comments,
-quoted strings, nested parentheses - so that splitting and extraction are
-not fooled by a semicolon in a string or a comma inside a call. Nothing is
-parsed into a tree; each extraction is a pattern over the statement text.
+shuffle. The patterns recognise comments and quoted strings, so that
+splitting isn't fooled by a semicolon in a string. Clauses within nested
+parentheses are told apart by :mod:`ledgerlens.functions.clauses`; the patterns
+here then read their short pieces.
 
 Patterns use possessive quantifiers (``*+``, ``++``) wherever no
 backtracking is needed, which keeps Java's regex engine from recursing per
@@ -51,32 +51,6 @@ LEADING_COMMENTS = r"^(?:\s++|--[^\n]*+|/\*[\s\S]*?\*/)*+"
 # Strings and comments, for masking: group 1 keeps a string's opening quote.
 STRING_OR_COMMENT = r"(')(?:[^']|'')*+'|--[^\n]*+|/\*[\s\S]*?\*/"
 
-# ---------------------------------------------------------------- nesting
-
-_STR = r"'[^']*+'"
-NESTING = 16  # levels of parentheses that the patterns follow
-
-
-def _inner(levels: int) -> str:
-    """Text whose parentheses match, nested up to ``levels`` deep."""
-    deeper = r"|\(" + _inner(levels - 1) + r"\)" if levels else ""
-    return r"(?:[^()']++|" + _STR + deeper + r")*+"
-
-
-BALANCED = r"\(" + _inner(NESTING) + r"\)"
-# Content of a balanced group, without the outer parentheses.
-BALANCED_INNER = _inner(NESTING)
-
-# One item of a comma-separated list, commas inside parentheses or strings kept.
-LIST_ITEM = r"(?:[^,()']++|" + _STR + "|" + BALANCED + r")++"
-
-# Words that end an alias, a join condition or a select-list expression.
-CLAUSE_WORDS = ("on|using|left|right|full|inner|cross|outer|natural|join|where|group|order|having"
-                "|limit|union|from|select|as|set|values|into")
-_NOT_CLAUSE_WORD = r"(?!(?:" + CLAUSE_WORDS + r")\b)"
-# One whole word, unless it is one of ``words``.
-_WORD_NOT = r"(?<!\w)(?!(?:{words})\b)\w++"
-
 # ---------------------------------------------------------------- statement kinds
 
 KIND_PATTERNS = [
@@ -94,8 +68,6 @@ TABLE_NAME = r"(?i)^create\s+table\s+(?:if\s+not\s+exists\s+)?([^\s(;]+)"
 
 # ---------------------------------------------------------------- create table
 
-# The text between the first '(' and its matching ')'.
-CREATE_TABLE_BODY = r"^[^(]*+\((" + BALANCED_INNER + r")\)"
 CONSTRAINT_ITEM = r"(?i)^(?:primary\s+key|foreign\s+key|constraint|unique|key|index|check)\b"
 COLUMN_NAME = r"^([^\s(]+)"
 COLUMN_TYPE = r"^[^\s(]+\s+([A-Za-z_]\w*+(?:\s*\([^)]*\))?)"
@@ -107,35 +79,21 @@ INLINE_REFERENCE = r"(?i)\breferences\s+([^\s(]+)\s*\(\s*([^)]*?)\s*\)"
 
 # ---------------------------------------------------------------- queries
 
-# The select list of the first SELECT: everything up to its top-level FROM.
-SELECT_LIST = (r"(?i)\bselect\s+(?:distinct\s+)?((?:" + _STR + "|" + BALANCED + "|"
-               + _WORD_NOT.format(words="from") + r"|[^()'\w]++)*+)")
-ITEM_ALIAS = r"(?is)^(.*?)\s+as\s+([^\s,()]+)\s*$"
+_NAME = r"(?:`[^`]*+`|\"[^\"]*+\"|\[[^\]]*+\]|[^\s,();`\"\[\]])++"  # plain or quoted, with dots
+
+# A select-list item 'expression AS alias': expression and alias.
+ITEM_ALIAS = r"(?is)^(.*\W)as\s+(" + _NAME + r"|'[^']*+')$"
 AFTER_LAST_DOT = r"([^.]*)$"
+AGGREGATE_CALL = r"(?i)(?:sum|count|avg|min|max|group_concat)\("
 
 # Names after FROM or JOIN (derived tables in parentheses give none).
 SOURCE_TABLE = r"(?i)\b(?:from|join)\s+([^\s,;()]+)"
 
-# 'expression AS alias' items: the expression starts after SELECT or a comma
-# and runs over strings, non-subquery parenthesised groups and characters
-# other than ',()' that do not start a clause word.
-_METRIC_WORDS = "from|select|where|join|on|group|order|having|union|limit|as|into|values"
-METRIC_ITEM = (r"(?i)(?:\bselect\s+(?:distinct\s+)?|,)\s*((?:" + _STR + r"|\((?!\s*select\b)"
-               + BALANCED_INNER + r"\)|" + _WORD_NOT.format(words=_METRIC_WORDS)
-               + r"|\s++(?!as\b)|[^,()'\w\s]++)++)\s+as\s+([A-Za-z_]\w*+)\b")
-AGGREGATE_CALL = r"(?i)(?:sum|count|avg|min|max|group_concat)\("
-
-# JOIN clauses: type, joined table (or derived table), optional alias, optional ON condition.
-_COND_WORDS = "left|right|full|inner|cross|join|where|group|order|having|limit|union|natural"
-JOIN_CLAUSE = (r"(?i)\b(?:(left|right|full)(?:\s+outer)?\s+|(?:inner|cross)\s+)?join\s+"
-               r"([^\s(),;]+|" + BALANCED + r")"
-               r"(?:\s+(?:as\s+)?" + _NOT_CLAUSE_WORD + r"([A-Za-z_]\w*+))?"
-               r"(?:\s+on\s+((?:" + _STR + "|" + BALANCED + "|"
-               + _WORD_NOT.format(words=_COND_WORDS) + r"|[^()';\w]++)++))?")
-FROM_ALIAS = (r"(?i)\bfrom\s+([^\s(),;]+)(?:\s+(?:as\s+)?" + _NOT_CLAUSE_WORD + r"([A-Za-z_]\w*+))?")
-DERIVED_ALIAS = (r"(?i)\b(?:from|join)\s*" + BALANCED + r"\s*(?:as\s+)?" + _NOT_CLAUSE_WORD
-                 + r"([A-Za-z_]\w*+)")
+# A table of a FROM clause with its alias, and the alias of a derived table.
+TABLE_REFERENCE = r"(?is)^(" + _NAME + r")(?:\s+(?:as\s+)?(" + _NAME + r"))?"
+DERIVED_ALIAS = r"(?is)^\(.*\)\s*(?:as\s+)?(" + _NAME + ")$"
 EQUALITY = r"([\w.$`\"\[\]]+)\s*=\s*([\w.$`\"\[\]]+)"
+QUALIFIED = r"^([\w$`\"\[\].]+)\.([\w$`\"\[\]]+)$"
 
 QUOTES = r"[`\"\[\]]"
 

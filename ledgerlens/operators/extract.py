@@ -1,10 +1,11 @@
 """Catalog extraction: tables, columns, keys, joins and metrics of SQL statements.
 
 Inputs are statement rows from :func:`ledgerlens.operators.scripts.split_statements`.
-Every extractor is a per-statement projection: regular expressions pull the
-facts out of the statement text, and arrays are exploded into rows. No step
+Every extractor is a per-statement projection: the statement is cut into the
+pieces of its clauses (:mod:`ledgerlens.functions.clauses`), patterns read facts
+from the pieces, and arrays are exploded into rows. No step
 needs a shuffle, so extraction scales linearly with the corpus. Alias
-resolution for joins happens inside the statement row with higher-order
+resolution happens inside the statement row with higher-order
 array functions, not with a join across statements.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import sqltext as st
+from ledgerlens.functions.clauses import clauses
 
 TABLE_KINDS = ("create_table", "create_table_as")
 QUERY_KINDS = ("select", "create_table_as")
@@ -45,21 +47,20 @@ def extract_tables(statements: DataFrame) -> DataFrame:
         F.when(derived, sources).otherwise(F.array().cast("array<string>")).alias("source_tables"))
 
 
-def _create_items(body: Column) -> Column:
-    inner = F.regexp_extract(body, st.CREATE_TABLE_BODY, 1)
-    return F.filter(F.transform(_extract_all(inner, st.LIST_ITEM, 0), st.trim_ws), lambda x: x != F.lit(""))
+def in_clauses(statements: DataFrame, *kinds: str) -> DataFrame:
+    """Statements of the given kinds with the pieces of their clauses."""
+    return statements.filter(F.col("kind").isin(*kinds)).withColumn("clauses", clauses(st.without_comments(F.col("body"))))
 
 
-def _declared_columns(statements: DataFrame) -> DataFrame:
-    """(path, stmt_no, table_name, items) of CREATE TABLE statements, items split at top-level commas."""
-    s = statements.filter(F.col("kind") == F.lit("create_table"))
-    return s.select("path", "stmt_no", _table_name(F.col("body")).alias("table_name"),
-                    _create_items(st.without_comments(F.col("body"))).alias("items"))
+def pieces(*names: str) -> Column:
+    """The pieces of the clauses so named."""
+    return F.filter("clauses", lambda x: x["clause"].isin(*names))
 
 
-def _select_items(body: Column) -> Column:
-    lst = F.regexp_extract(body, st.SELECT_LIST, 1)
-    return F.filter(F.transform(_extract_all(lst, st.LIST_ITEM, 0), st.trim_ws), lambda x: x != F.lit(""))
+def declared_columns(statements: DataFrame) -> DataFrame:
+    """(path, stmt_no, table_name, items) of CREATE TABLE statements, items split at top-level commas."""
+    s = in_clauses(statements, "create_table")
+    return s.select("path", "stmt_no", _table_name(F.col("body")).alias("table_name"), F.transform(pieces("list"), lambda x: x["text"]).alias("items"))
 
 
 def extract_columns(statements: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def extract_columns(statements: DataFrame) -> DataFrame:
     (white space removed) and key flag; derived columns carry the select-list
     expression, a NULL type and no key flag.
     """
-    decl = _declared_columns(statements)
+    decl = declared_columns(statements)
     pk_lists = F.transform(
         F.filter("items", lambda x: x.rlike(st.PRIMARY_KEY_CONSTRAINT)),
         lambda x: F.split(F.regexp_extract(x, st.PRIMARY_KEY_CONSTRAINT, 1), ","))
@@ -86,9 +87,9 @@ def extract_columns(statements: DataFrame) -> DataFrame:
             "is_primary_key"),
         F.lit(None).cast("string").alias("expression"))
 
-    ctas = statements.filter(F.col("kind") == F.lit("create_table_as")).select(
+    ctas = in_clauses(statements, "create_table_as").select(
         "path", "stmt_no", _table_name(F.col("body")).alias("table_name"),
-        F.posexplode(_select_items(st.without_comments(F.col("body")))).alias("i", "item"))
+        F.posexplode(F.transform(F.filter(pieces("select"), lambda x: x["query"] == 1), lambda x: x["text"])).alias("i", "item"))
     has_alias = F.col("item").rlike(st.ITEM_ALIAS)
     derived = ctas.select(
         "path", "stmt_no", "table_name", (F.col("i") + 1).cast("int").alias("position"),
@@ -105,7 +106,7 @@ def extract_foreign_keys(statements: DataFrame) -> DataFrame:
 
     Columns: path, stmt_no, table_name, column_name, ref_table, ref_column.
     """
-    d = _declared_columns(statements).select("path", "stmt_no", "table_name", F.explode("items").alias("item"))
+    d = declared_columns(statements).select("path", "stmt_no", "table_name", F.explode("items").alias("item"))
     item = F.col("item")
     is_fk = item.rlike(st.FOREIGN_KEY_CONSTRAINT)
     is_constraint = item.rlike(st.CONSTRAINT_ITEM)
@@ -127,8 +128,32 @@ def _split_qualified(operand: Column) -> tuple[Column, Column]:
     return q, c
 
 
+TABLE_CLAUSES = ("from", "join", "left join", "right join", "full join")
+
+
+def tables_read(references: Column) -> Column:
+    """What each table reference of a FROM clause names: an array of structs query, name and alias.
+
+    ``name`` is as written, null for derived tables; ``alias`` is lower-cased, and a table without one has ''.
+    """
+    def read(x: Column) -> Column:
+        derived = x["text"].startswith("(")
+        name = st.unquote(F.regexp_extract(x["text"], st.TABLE_REFERENCE, 1))
+        alias = F.when(derived, F.regexp_extract(x["text"], st.DERIVED_ALIAS, 1)).otherwise(F.regexp_extract(x["text"], st.TABLE_REFERENCE, 2))
+        return F.struct(x["query"].alias("query"), F.when(~derived, name).alias("name"), F.lower(st.unquote(alias)).alias("alias"))
+
+    return F.transform(references, read)
+
+
+def resolve_alias(tables: Column, query: Column, qualifier: Column) -> Column:
+    """The table that ``qualifier`` is an alias of, in its own query first; a name that is no alias stays itself."""
+    same = F.filter(tables, lambda x: (x["alias"] != "") & (x["alias"] == F.lower(qualifier)))
+    hit = F.try_element_at(F.concat(F.filter(same, lambda x: x["query"] == query), same), F.lit(1))
+    return F.when(hit.isNull(), qualifier).otherwise(hit["name"])
+
+
 def extract_joins(statements: DataFrame) -> DataFrame:
-    """Join conditions used by queries, one row per JOIN clause.
+    """Join conditions used by queries, one row per JOIN clause at any nesting depth.
 
     Columns: path, stmt_no, join_no, join_type (inner, left, right or full),
     condition (white space collapsed), left_table, left_column, right_table,
@@ -136,58 +161,61 @@ def extract_joins(statements: DataFrame) -> DataFrame:
     table aliases of the statement's FROM and JOIN clauses resolved to table
     names and derived-table aliases resolved to NULL.
     """
-    s = statements.filter(F.col("kind").isin(*QUERY_KINDS))
-    body = st.without_comments(F.col("body"))
-    joins = F.arrays_zip(
-        _extract_all(body, st.JOIN_CLAUSE, 1).alias("jtype"),
-        _extract_all(body, st.JOIN_CLAUSE, 2).alias("jtable"),
-        _extract_all(body, st.JOIN_CLAUSE, 3).alias("jalias"),
-        _extract_all(body, st.JOIN_CLAUSE, 4).alias("jcond"))
-    aliases = F.concat(
-        F.arrays_zip(_extract_all(body, st.FROM_ALIAS, 2).alias("a"), _extract_all(body, st.FROM_ALIAS, 1).alias("t")),
-        F.arrays_zip(_extract_all(body, st.JOIN_CLAUSE, 3).alias("a"), _extract_all(body, st.JOIN_CLAUSE, 2).alias("t")))
-    derived = F.transform(_extract_all(body, st.DERIVED_ALIAS, 1), F.lower)
-    j = s.select("path", "stmt_no", F.filter(aliases, lambda x: x["a"] != F.lit("")).alias("aliases"),
-                 derived.alias("derived"), F.posexplode(joins).alias("i", "j"))
-    cond = st.blank_to_null(st.collapse_ws(F.col("j.jcond")))
-    jtype = F.lower(F.col("j.jtype"))
-    j = j.select("path", "stmt_no", (F.col("i") + 1).cast("int").alias("join_no"),
-                 F.when(jtype.isin("left", "right", "full"), jtype).otherwise(F.lit("inner")).alias("join_type"),
-                 cond.alias("condition"), "aliases", "derived",
-                 st.blank_to_null(F.regexp_extract(cond, st.EQUALITY, 1)).alias("lop"),
-                 st.blank_to_null(F.regexp_extract(cond, st.EQUALITY, 2)).alias("rop"))
-
-    def resolve(q: Column) -> Column:
-        hit = F.try_element_at(F.filter("aliases", lambda x: F.lower(x["a"]) == F.lower(q)), F.lit(1))
-        return (F.when(q.isNull(), F.lit(None).cast("string"))
-                .when(F.array_contains("derived", F.lower(q)), F.lit(None).cast("string"))
-                .when(hit.isNotNull(), st.unquote(hit["t"]))
-                .otherwise(q))
-
+    s = in_clauses(statements, *QUERY_KINDS)
+    joins = F.array_sort(F.transform(pieces(*TABLE_CLAUSES[1:]), lambda x: F.struct(x["place"].alias("place"), x["query"].alias("query"), x["clause"].alias("clause"))))
+    j = s.select("path", "stmt_no", tables_read(pieces(*TABLE_CLAUSES)).alias("tables"), pieces("on").alias("conditions"), F.posexplode(joins).alias("i", "j"))
+    text = F.try_element_at(F.filter("conditions", lambda x: x["place"] == F.col("j.place")), F.lit(1))["text"]
+    side = F.regexp_extract(F.col("j.clause"), r"^(\w+) join", 1)
+    j = j.select("path", "stmt_no", (F.col("i") + 1).cast("int").alias("join_no"), F.when(side == "", "inner").otherwise(side).alias("join_type"),
+                 st.blank_to_null(st.collapse_ws(text)).alias("condition"), "tables", F.col("j.query").alias("query"))
+    j = j.select("*", st.blank_to_null(F.regexp_extract("condition", st.EQUALITY, 1)).alias("lop"), st.blank_to_null(F.regexp_extract("condition", st.EQUALITY, 2)).alias("rop"))
     lq, lc = _split_qualified(F.col("lop"))
     rq, rc = _split_qualified(F.col("rop"))
     return j.select("path", "stmt_no", "join_no", "join_type", "condition",
-                    resolve(lq).alias("left_table"), F.when(F.col("lop").isNotNull(), lc).alias("left_column"),
-                    resolve(rq).alias("right_table"), F.when(F.col("rop").isNotNull(), rc).alias("right_column"))
+                    resolve_alias(F.col("tables"), F.col("query"), lq).alias("left_table"), F.when(F.col("lop").isNotNull(), lc).alias("left_column"),
+                    resolve_alias(F.col("tables"), F.col("query"), rq).alias("right_table"), F.when(F.col("rop").isNotNull(), rc).alias("right_column"))
+
+
+def _metric_items(statements: DataFrame) -> DataFrame:
+    """The statements of queries with i and item, exploded from their select-list items 'expression AS alias'."""
+    s = in_clauses(statements, *QUERY_KINDS)
+    return s.select("*", F.posexplode(F.filter(pieces("select"), lambda x: x["text"].rlike(st.ITEM_ALIAS))).alias("i", "item"))
+
+
+def _metric_columns() -> list[Column]:
+    expression = st.collapse_ws(F.regexp_extract("item.text", st.ITEM_ALIAS, 1))
+    return [F.col("path"), F.col("stmt_no"), (F.col("i") + 1).cast("int").alias("item_no"), F.regexp_extract("item.text", st.ITEM_ALIAS, 2).alias("metric_name"),
+            expression.alias("expression"), expression.rlike(st.AGGREGATE_CALL).alias("is_aggregate")]
 
 
 def extract_metrics(statements: DataFrame) -> DataFrame:
     """Every 'expression AS alias' select item of queries, at any nesting depth.
 
-    Columns: path, stmt_no, item_no (by position of AS), metric_name,
-    expression (white space collapsed), is_aggregate, description (the
-    statement's comment). Table aliases, derived-table aliases and the AS of
-    CREATE TABLE ... AS are not metrics.
+    Columns: path, stmt_no, item_no (by position of AS), metric_name (as
+    written, with any quotes), expression (white space collapsed), is_aggregate,
+    description (the statement's comment). Table aliases, derived-table aliases
+    and the AS of CREATE TABLE ... AS are not metrics.
     """
-    s = statements.filter(F.col("kind").isin(*QUERY_KINDS))
-    body = st.without_comments(F.col("body"))
-    items = F.arrays_zip(_extract_all(body, st.METRIC_ITEM, 1).alias("e"),
-                         _extract_all(body, st.METRIC_ITEM, 2).alias("m"))
-    m = s.select("path", "stmt_no", "comment", F.posexplode(items).alias("i", "x"))
-    expr = st.collapse_ws(F.col("x.e"))
-    return m.select("path", "stmt_no", (F.col("i") + 1).cast("int").alias("item_no"),
-                    F.col("x.m").alias("metric_name"), expr.alias("expression"),
-                    expr.rlike(st.AGGREGATE_CALL).alias("is_aggregate"), F.col("comment").alias("description"))
+    return _metric_items(statements).select(*_metric_columns(), F.col("comment").alias("description"))
+
+
+def metric_groupings(statements: DataFrame) -> DataFrame:
+    """The GROUP BY items of the SELECT that computes each aggregate metric.
+
+    Columns: path, stmt_no, item_no, metric_name, expression, group_by (an empty
+    array without a GROUP BY clause). An item 'q.c' whose q is an alias in that
+    SELECT names the table instead, so that renaming an alias changes nothing.
+    """
+    m = _metric_items(statements).select("*", F.filter(pieces("group by"), lambda x: x["query"] == F.col("item.query")).alias("groups"),
+                                         F.filter(tables_read(pieces(*TABLE_CLAUSES)), lambda x: x["query"] == F.col("item.query")).alias("tables"))
+
+    def named(x: Column) -> Column:
+        text = st.collapse_ws(x["text"])
+        qualifier, column = (F.regexp_extract(text, st.QUALIFIED, i) for i in (1, 2))
+        table = resolve_alias(F.col("tables"), x["query"], st.unquote(qualifier))
+        return F.when((qualifier != "") & table.isNotNull() & (table != st.unquote(qualifier)), F.concat(table, F.lit("."), column)).otherwise(text)
+
+    return m.select(*_metric_columns(), F.transform("groups", named).alias("group_by")).where("is_aggregate").drop("is_aggregate")
 
 
 def _column_name(item: Column) -> Column:
@@ -201,7 +229,7 @@ def table_key_columns(statements: DataFrame) -> DataFrame:
     and foreign-key columns with ', '; NULL when there are none. Computed
     inside each statement row.
     """
-    decl = _declared_columns(statements)
+    decl = declared_columns(statements)
     items = F.col("items")
     pk_listed = F.flatten(F.transform(F.filter(items, lambda x: x.rlike(st.PRIMARY_KEY_CONSTRAINT)),
                                       lambda x: F.split(F.regexp_extract(x, st.PRIMARY_KEY_CONSTRAINT, 1), ",")))
@@ -223,14 +251,11 @@ def metric_sources(statements: DataFrame) -> DataFrame:
     names after FROM or JOIN in the metric's statement, as written; derived
     tables in parentheses give none. Computed within each statement row.
     """
-    s = statements.filter(F.col("kind").isin(*QUERY_KINDS))
+    items = _metric_items(statements)
     body = st.without_comments(F.col("body"))
     masked = st.mask_strings_and_comments(body)
     sources = F.array_distinct(F.filter(F.transform(_extract_all(masked, st.SOURCE_TABLE, 1), st.unquote),
                                         lambda x: x != F.lit("")))
     created = F.when(F.col("kind") == F.lit("create_table_as"), _table_name(body))
     sources = F.filter(sources, lambda x: created.isNull() | (x != created))
-    items = F.arrays_zip(_extract_all(body, st.METRIC_ITEM, 2).alias("m"))
-    m = s.select("path", "stmt_no", sources.alias("sources"), F.posexplode(items).alias("i", "x"))
-    return m.select("path", "stmt_no", (F.col("i") + 1).cast("int").alias("item_no"),
-                    F.col("x.m").alias("metric_name"), F.explode("sources").alias("table_name"))
+    return items.select(*_metric_columns(), F.explode(sources).alias("table_name")).drop("expression", "is_aggregate")

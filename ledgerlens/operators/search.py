@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.sqltext import DATABASE_NAME, unquote
+
 # Words that route a question to a search, in rule order (first match wins).
 ROUTES = [
     ("find_metric", ["metric", "calculation", "calculated", "formula"]),
@@ -94,7 +96,7 @@ def find_metric(routed: DataFrame, metrics: DataFrame) -> DataFrame:
     """Every calculation whose lower-cased name is a word of a metric question."""
     w = _words_of(routed, "find_metric")
     m = metrics.select("path", "stmt_no", "item_no", "metric_name", "expression",
-                       F.lower("metric_name").alias("word"))
+                       F.lower(unquote(F.col("metric_name"))).alias("word"))
     return w.join(m, "word").select("question_id", "path", "stmt_no", "item_no", "metric_name", "expression")
 
 
@@ -193,8 +195,6 @@ def find_relationships(routed: DataFrame, edges: DataFrame, tables: DataFrame) -
 def asset_candidates(tables: DataFrame, statements: DataFrame, metrics: DataFrame,
                      inventory: DataFrame) -> DataFrame:
     """Distinct (kind, name) of tables, databases, metrics and inventory assets."""
-    from ledgerlens.functions.sqltext import DATABASE_NAME
-
     t = tables.select(F.lit("table").alias("kind"), F.col("table_name").alias("name"))
     d = (statements.filter(F.col("kind") == F.lit("create_database"))
          .select(F.lit("database").alias("kind"), F.regexp_extract("body", DATABASE_NAME, 1).alias("name")))

@@ -79,6 +79,11 @@ def metric_sources(spark: SparkSession, folder: str) -> DataFrame:
     return ex.metric_sources(statements_of(spark, folder))
 
 
+def metric_groupings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each aggregate metric is grouped by, to tell apart metrics that share a name or formula."""
+    return ex.metric_groupings(statements_of(spark, folder))
+
+
 def script_statement_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Statements per script and kind. All statements of a script come out of
     one task, so the map-side partial count is already final per script."""

@@ -1,5 +1,5 @@
 """Jobs over changing scripts: a stored column catalog that takes in changes,
-and definitions that newer scripts have overtaken."""
+definitions that newer scripts have overtaken, and queries that these broke."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import sqltext as st
 from ledgerlens.operators import extract as ex
 from ledgerlens.operators.scripts import clean_scripts, split_statements
 from ledgerlens.session import cut_lineage, new_work_dir
@@ -119,3 +120,42 @@ def stale_scripts(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select("path", "stmt_no", "table_name", F.col("newer.place.path").alias("newer_path"),
                         (-F.col("newer.place.back")).alias("newer_stmt_no"),
                         F.array_sort(F.array_distinct(F.transform(changed, lambda c: c["name"]))).alias("changed_columns"))
+
+
+# ---------------------------------------------------------------- broken queries
+
+
+def columns_used(statements: DataFrame) -> DataFrame:
+    """(path, stmt_no, db, key, column): the distinct columns of tables that queries use, by lower-cased names.
+
+    A column counts if it follows a table's name or alias and a dot or, in a
+    statement that reads a single table, if a select-list item is its bare name.
+    Such an item of a query over a derived table belongs to that instead.
+    """
+    s = ex.in_clauses(statements, *ex.QUERY_KINDS).select(
+        "path", "stmt_no", F.lower("database_name").alias("db"), ex.tables_read(ex.pieces(*ex.TABLE_CLAUSES)).alias("tables"), ex.pieces("select").alias("items"),
+        F.lower(st.unquote(st.mask_strings_and_comments(F.col("body")))).alias("text"))
+    names = F.filter("tables", lambda t: t["name"].isNotNull())
+    only = F.array_distinct(F.transform(names, lambda t: F.lower(t["name"])))
+    dotted = F.transform(F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?<![\w.])[a-z_]\w*\.[a-z_]\w*(?![\w.(])"), 0)), lambda x: F.split(x, r"\."))
+    by_name = s.select("path", "stmt_no", "db", names.alias("tables"), F.explode(dotted).alias("use"))
+    by_name = by_name.select("path", "stmt_no", "db", F.explode(F.filter("tables", lambda t: F.col("use")[0].isin(t["alias"], F.lower(t["name"])))).alias("table"), "use").select(
+        "path", "stmt_no", "db", F.lower("table.name").alias("key"), F.col("use")[1].alias("column"))
+    bare = F.filter("items", lambda x: F.exists("tables", lambda t: (t["query"] == x["query"]) & t["name"].isNotNull()))
+    word = F.lower(st.unquote(F.regexp_extract("item.text", r"(?i)^([`\"\[]?(?!(?:null|true|false|current_\w+)\b)[a-z_]\w*[`\"\]]?)(?:\s+as\s.*)?$", 1)))
+    alone = s.where(F.size(only) == 1).select("path", "stmt_no", "db", only[0].alias("key"), F.explode(bare).alias("item")).select("path", "stmt_no", "db", "key", word.alias("column")).where("column <> ''")
+    return by_name.union(alone).distinct()
+
+
+def broken_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns that queries use although the newest definition of their table lacks them.
+
+    A table is told by its name and the current database of the statement. Tables
+    that no script defines are left out.
+    """
+    scripts = cut_lineage(current_scripts(spark, folder), "current_scripts")
+    newest = _definitions(scripts).groupBy("db", "key").agg(F.min(F.struct("place", "columns")).alias("newest"))
+    newest = newest.select(F.col("db").alias("in_db"), F.col("key").alias("table_key"), F.col("newest.place.path").alias("newest_path"), F.transform("newest.columns", lambda c: c["name"]).alias("columns"))
+    used = columns_used(split_statements(clean_scripts(scripts)))
+    found = used.join(newest, used.db.eqNullSafe(newest.in_db) & (used.key == newest.table_key))
+    return found.where(~F.array_contains("columns", F.col("column"))).select("path", "stmt_no", "table_key", F.col("column").alias("column_key"), "newest_path")
