@@ -140,7 +140,7 @@ def tables_read(references: Column) -> Column:
         derived = x["text"].startswith("(")
         name = st.unquote(F.regexp_extract(x["text"], st.TABLE_REFERENCE, 1))
         alias = F.when(derived, F.regexp_extract(x["text"], st.DERIVED_ALIAS, 1)).otherwise(F.regexp_extract(x["text"], st.TABLE_REFERENCE, 2))
-        return F.struct(x["query"].alias("query"), F.when(~derived, name).alias("name"), F.lower(st.unquote(alias)).alias("alias"))
+        return F.named_struct(F.lit("query"), x["query"], F.lit("name"), F.when(~derived, name), F.lit("alias"), F.lower(st.unquote(alias)))
 
     return F.transform(references, read)
 
@@ -162,7 +162,7 @@ def extract_joins(statements: DataFrame) -> DataFrame:
     names and derived-table aliases resolved to NULL.
     """
     s = in_clauses(statements, *QUERY_KINDS)
-    joins = F.array_sort(F.transform(pieces(*TABLE_CLAUSES[1:]), lambda x: F.struct(x["place"].alias("place"), x["query"].alias("query"), x["clause"].alias("clause"))))
+    joins = F.array_sort(F.transform(pieces(*TABLE_CLAUSES[1:]), lambda x: F.named_struct(F.lit("place"), x["place"], F.lit("query"), x["query"], F.lit("clause"), x["clause"])))
     j = s.select("path", "stmt_no", tables_read(pieces(*TABLE_CLAUSES)).alias("tables"), pieces("on").alias("conditions"), F.posexplode(joins).alias("i", "j"))
     text = F.try_element_at(F.filter("conditions", lambda x: x["place"] == F.col("j.place")), F.lit(1))["text"]
     side = F.regexp_extract(F.col("j.clause"), r"^(\w+) join", 1)

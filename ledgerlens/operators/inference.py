@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import cut_lineage
+
 # What every prompt asks of the model, sent as its system message.
 SYSTEM_RULES = """You explain a data warehouse to the people who query it. Your only source is the SQL script in the message.
 
@@ -33,7 +35,7 @@ ANSWER_LAYOUT = """Reply under three headings:
 <strong>Additional Context:</strong> related tables or metrics, if any"""
 
 PROMPT_SCHEMA = "question_id bigint, messages array<struct<role:string,content:string>>"
-COMPLETION_SCHEMA = "question_id bigint, reply string, error string"
+COMPLETION_SCHEMA = "question_id {}, reply string, error string"
 
 
 def user_message(question: Column, sql_text: Column) -> Column:
@@ -42,8 +44,8 @@ def user_message(question: Column, sql_text: Column) -> Column:
 
 
 def complete_prompts(prompts: DataFrame, client_factory: Callable[[], object], max_tokens: int = 2000,
-                     temperature: float = 0.3) -> DataFrame:
-    """(question_id, reply, error): one completion per prompt.
+                     temperature: float = 0.3, id_type: str = "bigint") -> DataFrame:
+    """(question_id, reply, error): one completion per prompt, made anew whenever the result is read.
 
     ``client_factory`` returns an object with ``complete(messages, max_tokens,
     temperature) -> str``; it is called once per task on the executors.
@@ -66,7 +68,39 @@ def complete_prompts(prompts: DataFrame, client_factory: Callable[[], object], m
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"question_id": pdf["question_id"], "reply": replies, "error": errors})
 
-    return prompts.mapInPandas(run, COMPLETION_SCHEMA)
+    return prompts.mapInPandas(run, COMPLETION_SCHEMA.format(id_type))
+
+
+CALLS_PER_BATCH = 10_000
+
+
+def complete_once(prompts: DataFrame, client_factory: Callable[[], object], store: str, max_tokens: int = 2000, temperature: float = 0.3) -> DataFrame:
+    """(question_id, reply, error) for every prompt, calling the model only where ``store`` has no reply.
+
+    ``store`` is a folder that keeps replies by prompt, length and temperature.
+    Equal prompts share one call. Calls are made in batches of about
+    CALLS_PER_BATCH, and each batch is kept when it ends. So a run that broke off
+    loses one batch at most, and a later run repeats only failed and missing calls.
+    Reading the result calls nothing.
+    """
+    spark = prompts.sparkSession
+    schema = "prompt_id string, reply string, error string, batch int"
+    spark.createDataFrame([], schema).write.mode("append").parquet(store)
+    keyed = cut_lineage(prompts.withColumn("prompt_id", F.sha2(F.to_json(F.struct("messages", F.lit(max_tokens), F.lit(temperature))), 256)), "prompts")
+
+    def replies() -> DataFrame:
+        return spark.read.schema(schema).parquet(store)
+
+    answered = replies().where("reply IS NOT NULL").select("prompt_id")
+    missing = cut_lineage(keyed.select("prompt_id", "messages").dropDuplicates(["prompt_id"]).join(answered, "prompt_id", "left_anti"), "missing_replies")
+    last = replies().agg(F.max("batch")).first()[0] or 0
+    parts = -(-missing.count() // CALLS_PER_BATCH)
+    for part in range(parts):
+        own = missing.where(F.pmod(F.xxhash64("prompt_id"), F.lit(parts)) == part)
+        found = complete_prompts(own.select(F.col("prompt_id").alias("question_id"), "messages"), client_factory, max_tokens, temperature, "string")
+        found.select(F.col("question_id").alias("prompt_id"), "reply", "error", F.lit(last + part + 1).alias("batch")).write.mode("append").parquet(store)
+    best = replies().groupBy("prompt_id").agg(F.max_by(F.struct("reply", "error"), F.struct(F.col("reply").isNotNull(), "batch")).alias("kept"))
+    return keyed.select("question_id", "prompt_id").join(best, "prompt_id").select("question_id", "kept.reply", "kept.error")
 
 
 class DigestClient:

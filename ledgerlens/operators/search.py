@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.sqltext import DATABASE_NAME, unquote
+from ledgerlens.session import cut_lineage
 
 # Words that route a question to a search, in rule order (first match wins).
 ROUTES = [
@@ -133,16 +134,72 @@ def table_term_index(tables: DataFrame, columns: DataFrame) -> DataFrame:
             .groupBy("term", "path", "stmt_no", "table_name").agg(F.sum("w").alias("weight")))
 
 
+OFTEN = 100  # entries with a term, beyond which it counts as frequent
+
+
+def best_by_terms(sets: DataFrame, entries: DataFrame, k: int, often: int = OFTEN) -> DataFrame:
+    """The ``k`` entries with the highest score for each set of terms, found exactly.
+
+    ``sets`` has rows (set_id, term), ``entries`` rows (entry, term, weight), each
+    pair once. An entry's score is the sum of its weights for the set's terms;
+    ties go to the smaller entry. Returns set_id, entry, score and rank.
+
+    A set meets each entry only through its rare terms. Its frequent terms are
+    shared by many sets and many entries: entries that agree in all frequent terms
+    score alike, so each such kind is scored once for each distinct choice of
+    frequent terms, and only its first ``k`` entries can be among the best. An
+    entry found in both ways keeps its higher score, which is the full one.
+    """
+    sets = cut_lineage(sets.select("set_id", "term"), "term_sets")
+    entries = cut_lineage(entries.select("entry", "term", "weight").join(sets.select("term"), "term", "left_semi"), "term_entries")
+    frequent = entries.groupBy("term").agg(F.count("*").alias("n")).where(F.col("n") > often).select("term")
+    order = F.struct((-F.col("score")).alias("order"), "entry")
+
+    def first(df: DataFrame, group: str, by: Column) -> DataFrame:
+        return df.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(by))).where(F.col("rank") <= k)
+
+    def combined(df: DataFrame, key: str, *parts: str) -> DataFrame:
+        return df.join(frequent, "term", "left_semi").groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*parts))).alias("parts"))
+
+    kinds = cut_lineage(combined(entries, "entry", "term", "weight").withColumn("kind", F.sha2(F.to_json("parts"), 256)), "entry_kinds")
+    choices = cut_lineage(combined(sets, "set_id", "term").withColumn("choice", F.sha2(F.to_json("parts"), 256)), "term_choices")
+    members = cut_lineage(first(kinds, "kind", F.col("entry")).select("kind", "entry", "rank"), "kind_members")
+    weights = kinds.dropDuplicates(["kind"]).select("kind", F.explode("parts").alias("p")).select("kind", "p.term", "p.weight")
+    asked = choices.dropDuplicates(["choice"]).select("choice", F.explode("parts").alias("p")).select("choice", "p.term")
+    scores = asked.join(weights, "term").groupBy("choice", "kind").agg(F.sum("weight").alias("score"))
+    leading = first(scores.join(members.where("rank = 1").select("kind", "entry"), "kind"), "choice", order).select("choice", "kind", "score")
+    shared = first(leading.join(members.select("kind", "entry"), "kind"), "choice", order).select("choice", "entry", "score")
+    by_frequent = choices.select("set_id", "choice").join(shared, "choice").select("set_id", "entry", "score")
+
+    rare = sets.join(entries.join(frequent, "term", "left_anti"), "term").groupBy("set_id", "entry").agg(F.sum("weight").alias("rare"))
+    whole = rare.join(kinds.select("entry", "parts"), "entry", "left").join(choices.select("set_id", F.transform("parts", lambda p: p["term"]).alias("own")), "set_id", "left")
+    more = F.aggregate(F.filter("parts", lambda p: F.array_contains("own", p["term"])), F.lit(0).cast("long"), lambda total, p: total + p["weight"])
+    by_rare = whole.select("set_id", "entry", (F.col("rare") + F.coalesce(more, F.lit(0))).alias("score"))
+    best = by_frequent.unionByName(by_rare).groupBy("set_id", "entry").agg(F.max("score").alias("score"))
+    return first(best, "set_id", order)
+
+
+def with_term_set(questions: DataFrame) -> DataFrame:
+    """Adds the question's terms, in order, and set_id, which questions with the same terms share."""
+    terms = questions.withColumn("terms", F.array_sort(question_terms(F.col("question"))))
+    return terms.withColumn("set_id", F.sha2(F.array_join("terms", " "), 256))
+
+
+def term_sets(questions: DataFrame) -> DataFrame:
+    """(set_id, term) of the distinct sets of terms in questions that ``with_term_set`` has read."""
+    return questions.select("set_id", "terms").dropDuplicates(["set_id"]).select("set_id", F.explode("terms").alias("term"))
+
+
 def search_tables(routed: DataFrame, tables: DataFrame, columns: DataFrame, k: int = 5) -> DataFrame:
-    """The best ``k`` tables per table-search question by term score."""
-    q = _terms_of(routed, "search_tables")
-    scored = (q.join(table_term_index(tables, columns), "term")
-              .groupBy("question_id", "path", "stmt_no", "table_name")
-              .agg(F.sum("weight").cast("int").alias("score"))
-              .filter(F.col("score") > 0))
-    w = Window.partitionBy("question_id").orderBy(F.desc("score"), "path", "table_name", "stmt_no")
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("question_id", "path", "table_name", "score", F.col("rank").cast("int"))
+    """The best ``k`` tables per table-search question by term score.
+
+    Questions with the same terms are answered once.
+    """
+    asked = with_term_set(routed.filter(F.col("intent") == F.lit("search_tables")))
+    entries = table_term_index(tables, columns).select(F.struct("path", "table_name", "stmt_no").alias("entry"), "term", "weight")
+    best = best_by_terms(term_sets(asked), entries, k)
+    return asked.select("question_id", "set_id").join(best, "set_id").select(
+        "question_id", "entry.path", "entry.table_name", F.col("score").cast("int").alias("score"), F.col("rank").cast("int").alias("rank"))
 
 
 def relationship_edges(foreign_keys: DataFrame, joins: DataFrame) -> DataFrame:
@@ -205,8 +262,12 @@ def asset_candidates(tables: DataFrame, statements: DataFrame, metrics: DataFram
             .filter(F.col("name").isNotNull() & (F.col("name") != F.lit(""))).distinct())
 
 
+def asset_terms(candidates: DataFrame) -> DataFrame:
+    """(term, kind, name) for every term of an asset's name."""
+    return candidates.select(F.explode(name_terms(F.col("name"))).alias("term"), "kind", "name")
+
+
 def search_assets(routed: DataFrame, candidates: DataFrame) -> DataFrame:
     """(question_id, kind, name) for assets sharing a term with an asset question."""
     q = _terms_of(routed, "search_assets")
-    idx = candidates.select("kind", "name", F.explode(name_terms(F.col("name"))).alias("term"))
-    return q.join(idx, "term").select("question_id", "kind", "name").distinct()
+    return q.join(asset_terms(candidates), "term").select("question_id", "kind", "name").distinct()

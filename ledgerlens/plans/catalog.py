@@ -9,6 +9,8 @@ are far smaller than the script text; no job shuffles whole scripts.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,24 +254,38 @@ def data_dictionary_json(spark: SparkSession, folder: str, out: str | None = Non
 CATALOG_TABLES = ["statements", "tables", "columns", "foreign_keys", "joins", "metrics"]
 
 
-def build_catalog(statements: DataFrame, out: str) -> dict[str, str]:
-    """Write statements and the five extracted catalog tables as Parquet under ``out``.
+class Catalog(NamedTuple):
+    """The tables of a stored catalog, in the order of CATALOG_TABLES."""
+
+    statements: DataFrame
+    tables: DataFrame
+    columns: DataFrame
+    foreign_keys: DataFrame
+    joins: DataFrame
+    metrics: DataFrame
+
+
+def read_catalog(spark: SparkSession, out: str) -> Catalog:
+    return Catalog(*(spark.read.parquet(f"{out}/{name}") for name in CATALOG_TABLES))
+
+
+def write_catalog(statements: DataFrame, out: str) -> Catalog:
+    """Write statements and the five extracted catalog tables as Parquet under ``out``, and return them as stored.
 
     Statements are written first and the extractors read them back, so the
     script text is scanned and split once.
     """
-    paths = {name: f"{out}/{name}" for name in CATALOG_TABLES}
-    statements.write.mode("overwrite").parquet(paths["statements"])
-    spark = statements.sparkSession
-    stored = spark.read.parquet(paths["statements"])
-    ex.extract_tables(stored).write.mode("overwrite").parquet(paths["tables"])
-    ex.extract_columns(stored).write.mode("overwrite").parquet(paths["columns"])
-    ex.extract_foreign_keys(stored).write.mode("overwrite").parquet(paths["foreign_keys"])
-    ex.extract_joins(stored).write.mode("overwrite").parquet(paths["joins"])
-    ex.extract_metrics(stored).write.mode("overwrite").parquet(paths["metrics"])
-    paths["dictionary"] = f"{out}/dictionary"
-    write_dictionary(stored, paths["dictionary"])
-    return paths
+    statements.write.mode("overwrite").parquet(f"{out}/statements")
+    stored = statements.sparkSession.read.parquet(f"{out}/statements")
+    for name, extract in zip(CATALOG_TABLES[1:], (ex.extract_tables, ex.extract_columns, ex.extract_foreign_keys, ex.extract_joins, ex.extract_metrics)):
+        extract(stored).write.mode("overwrite").parquet(f"{out}/{name}")
+    return read_catalog(statements.sparkSession, out)
+
+
+def build_catalog(statements: DataFrame, out: str) -> dict[str, str]:
+    """Write the catalog tables and the data dictionary under ``out``; returns their folders."""
+    write_dictionary(write_catalog(statements, out).statements, f"{out}/dictionary")
+    return {name: f"{out}/{name}" for name in [*CATALOG_TABLES, "dictionary"]}
 
 
 def catalog_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.scalar import format_month, normalize_question
 from ledgerlens.operators import extract as ex
 from ledgerlens.operators import search as se
-from ledgerlens.plans.catalog import statements_of, stored_statements_of
+from ledgerlens.plans.catalog import statements_of, stored_statements_of, write_catalog
+from ledgerlens.session import cut_lineage, new_work_dir
 from ledgerlens.sources.tables import read_table
 
 
@@ -78,9 +79,9 @@ def _edges(statements: DataFrame) -> DataFrame:
     return se.relationship_edges(ex.extract_foreign_keys(statements), ex.extract_joins(statements))
 
 
-def _links(statements: DataFrame) -> DataFrame:
+def links_of(foreign_keys: DataFrame, joins: DataFrame) -> DataFrame:
     """Each distinct link once for all scripts, with the first script that has it."""
-    return _edges(statements).groupBy("table_a", "column_a", "table_b", "column_b").agg(
+    return se.relationship_edges(foreign_keys, joins).groupBy("table_a", "column_a", "table_b", "column_b").agg(
         F.min("path").alias("path"), F.max("is_declared").alias("is_declared"), F.sum("n_uses").alias("n_uses"))
 
 
@@ -154,10 +155,8 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     found in total. Questions with no match say that the SQL code lacks the
     information.
     """
-    s = stored_statements_of(spark, folder)
-    routed = routed_of(spark, folder)
-    tables, columns = ex.extract_tables(s), ex.extract_columns(s)
-    metrics = ex.extract_metrics(s)
+    s, tables, columns, keys, joins, metrics = write_catalog(statements_of(spark, folder), new_work_dir(spark, "catalog"))
+    routed = cut_lineage(routed_of(spark, folder), "routed_questions")
     metric_idx = _fact_index(metrics, F.lower("metric_name"), F.concat_ws(" = ", "metric_name", "expression"),
                              F.concat(F.lit("defined in "), F.col("path")))
     column_idx = _fact_index(columns, F.lower("column_name"), F.concat_ws(".", "table_name", "column_name"),
@@ -176,12 +175,12 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
         "question_id", F.col("table_name").alias("fact"),
         F.concat(F.lit("score "), F.col("score").cast("string"), F.lit(" in "), F.col("path")).alias("detail"),
         F.lit(1).cast("bigint").alias("n"))
-    related = se.find_relationships(routed, _links(s), tables).select(
+    related = se.find_relationships(routed, links_of(keys, joins), tables).select(
         "question_id", F.concat("condition", F.when(F.col("is_declared"), F.lit(" (foreign key)"))
                                 .otherwise(F.lit(" (join)"))).alias("fact"),
         F.concat(F.lit("used in "), F.col("n_uses").cast("string"), F.lit(" joins, first in "),
                  F.col("path")).alias("detail"), F.lit(1).cast("bigint").alias("n"))
-    assets = se.search_assets(routed, _candidates(spark, folder, s)).select(
+    assets = se.search_assets(routed, se.asset_candidates(tables, s, metrics, inventory(read_table(spark, folder, "asset_lists")))).select(
         "question_id", F.concat_ws(" ", "kind", "name").alias("fact"), F.lit("listed asset").alias("detail"),
         F.lit(1).cast("bigint").alias("n"))
     facts = (matched("find_metric", metric_idx).unionByName(matched("find_column", column_idx))
