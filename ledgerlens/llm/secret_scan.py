@@ -3,7 +3,8 @@
 A candidate is a long run of key characters. A window slides over it, and the
 Shannon entropy of the window is kept up to date from the counts of the
 character that enters and the one that leaves. What counts as high depends on
-the candidate's class of characters. Forms on an allow-list are left alone.
+the candidate's class of characters. Forms on an allow-list are left alone,
+above all names made of words, such as paths, titles in addresses and camel case.
 Dates and plain folders before a candidate are cut off. What is left is tested
 as a whole, since keys may hold slashes, and if that fails part by part.
 """
@@ -19,16 +20,20 @@ KINDS = ("assign", "access", "hex")
 ASSIGN = r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+# Letters alone can be a key only if their case changes within.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*+[0-9]|[A-Za-z+/_=-]*?[a-z][A-Z])[A-Za-z0-9+/_=-]++"
 WINDOW = 20
 _WHOLE = "_whole_row"
 # Least entropy of a window, in bits per character, by the characters of the candidate.
 CLASSES = {"^[0-9]+$": 3.1, "^[0-9a-fA-F]+$": 3.3, "^[0-9a-z_-]+$|^[0-9A-Z_-]+$": 3.7, "": 3.9}
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T_-]?+"
-LEAD = rf"^(?:{_DATE})?+(?:/?(?:[a-z0-9_-]{{1,15}}/){{2,200}}+)?+"
+# A piece of a name: a word with a vowel, capitals or a short number. Random letters rarely split into such pieces.
+_PIECE = "(?:An|As|At|Be|By|Do|Id|If|In|Is|My|No|Of|On|Or|To|Up)(?![a-z])|[A-Z]?(?=[a-z]{0,12}[aeiouy])[a-z]{2,30}+|[A-Z]{1,8}(?![a-z])|[0-9]{1,4}(?![0-9])"
+LEAD = rf"^(?:{_DATE})?+(?:/?(?:(?:[a-z0-9_-]{{1,15}}|(?=[^/]*[a-z]{{3}})(?:{_PIECE}|[_-]){{1,60}}+)/){{2,200}}+)?+"
 PART = rf"{_DATE}|[^/]++"
-# UUIDs, words joined by hyphens or underscores, version and build numbers.
-ALLOWED = (r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[A-Za-z]+(?:[_-](?:[A-Za-z]{1,30}|[0-9]{1,4})){2,20}$",
+_JOINED = "[A-Z]?[a-z]{1,30}[0-9]{0,4}[a-z]{0,5}|[A-Z]{1,10}[0-9]{0,4}|[0-9]{1,12}[a-z]{0,3}"
+# Names made of pieces, short words and numbers joined by marks, UUIDs, words joined by hyphens or underscores, version and build numbers.
+ALLOWED = (rf"^(?:{_PIECE}|[/_-]){{1,300}}+$", rf"^[/_-]?(?:{_JOINED})(?:[/_-]{{1,2}}(?:{_JOINED})){{1,100}}+$", r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[A-Za-z]+(?:[_-](?:[A-Za-z]{1,30}|[0-9]{1,4})){2,20}$",
            r"^[0-9_=+/-]+$")
 
 
@@ -59,7 +64,7 @@ def _is_secret(span: Column) -> Column:
     for pattern, least in reversed([x for x in CLASSES.items() if x[0]]):
         limit = F.when(value.rlike(pattern), least).otherwise(limit)
     allowed = value.rlike("|".join(f"(?:{p})" for p in ALLOWED))
-    return (F.length(value) >= WINDOW) & value.rlike("[0-9]") & ~allowed & (peak_entropy(value) >= limit)
+    return (F.length(value) >= WINDOW) & value.rlike("[0-9]|[a-z][A-Z]") & ~allowed & (peak_entropy(value) >= limit)
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
