@@ -27,9 +27,8 @@ PIVOTS = 1024        # at most; a bounded sample of vectors, for the first graph
 PER_PIVOT = 1_000
 PIVOTS_EACH = 5
 BLOCK = 4096         # vectors that are compared with each other for the first graph
-ROUNDS = 1
+SETTLED = 0.01       # share of changed links below which the graph is done
 BEAM = 250           # vectors that a search keeps
-HOPS = 4
 PER_TASK = 2 * BLOCK
 
 
@@ -138,25 +137,31 @@ def _step(walks: DataFrame, graph: DataFrame, group: str) -> DataFrame:
 
 
 def build_graph(nodes: DataFrame) -> DataFrame:
-    """NN-descent over (node, vec): a table of each node's neighbours and their vectors."""
+    """NN-descent over (node, vec) until few links change: a table of each node's neighbours and their vectors."""
     size = nodes.count()
     tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, PIVOTS_EACH * size // PER_TASK)
     edges = stored(_first_graph(nodes, size, tasks), "neighbours")
-    for _ in range(ROUNDS):
+    changed = size
+    while changed > SETTLED * size * NEIGHBOURS:
         graph = stored(_with_vectors(edges, nodes), "neighbour_graph")
         least = edges.groupBy("node").agg(F.min("near").alias("least"))
         start = edges.join(nodes.join(least, "node"), "node")
         walks = start.select(F.col("node").alias("from"), F.col("node").alias("self"), "vec", "least", F.col("other").alias("node"))
         found = _step(walks, graph, "from").withColumnRenamed("from", "node")
-        edges = stored(_top(edges.union(found.select(*edges.columns)), "node", NEIGHBOURS), "neighbours")
+        both = edges.withColumn("known", F.lit(True)).union(found.select(*edges.columns, F.lit(False)))
+        kept = stored(_top(both, "node", NEIGHBOURS, "known"), "neighbours")
+        changed, edges = kept.where("NOT known").count(), kept.drop("known")
     return stored(_with_vectors(edges, nodes), "neighbour_graph")
 
 
 def _search(queries: DataFrame, graph: DataFrame) -> DataFrame:
-    """Greedy walks from each query's own node; returns (query, other, near) of the best found."""
-    own = queries.select(F.col("node").alias("query"), F.col("node").alias("self"), "vec")
+    """Greedy walks from each query's own node, until all of the best are looked at; returns (query, other, near) of these.
+
+    A query's added component is set to zero, so that the inner product alone counts.
+    """
+    own = queries.select(F.col("node").alias("query"), F.col("node").alias("self"), F.expr("concat(substring(vec, 1, length(vec) - 2), X'0000')").alias("vec"))
     pool = own.select("query", F.col("query").alias("other"), F.lit(float("-inf")).cast("float").alias("near"), F.lit(False).alias("seen"))
-    for _ in range(HOPS):
+    while not pool.where("NOT seen").isEmpty():
         fresh = pool.where("NOT seen").join(own, "query")
         least = pool.groupBy("query").agg(F.when(F.count("*") >= BEAM, F.min("near")).otherwise(float("-inf")).cast("float").alias("least"))
         found = _step(fresh.join(least, "query").withColumnRenamed("other", "node"), graph, "query")

@@ -92,3 +92,20 @@ def test_neighbours_find_nine_tenths(spark):
 
 def test_tokenizer_folder_can_be_given():
     assert tokenizer_file("word_bpe_49k.json", os.environ["TOKENIZER_DIR"])
+
+
+def test_neighbours_are_found_where_blocks_hold_a_small_part_of_a_cell(spark, monkeypatch):
+    from ledgerlens.llm import neighbour_graph
+
+    monkeypatch.setattr(neighbour_graph, "PIVOTS", 20)
+    monkeypatch.setattr(neighbour_graph, "PER_PIVOT", 100)
+    monkeypatch.setattr(neighbour_graph, "BLOCK", 125)
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(6000, 12))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(4)
+    hits = 0
+    for r in nearest_neighbours(table, jaccard_join.F.col("id") % 100 == 0, 10).collect():
+        score = x @ x[r.query_id]
+        score[r.query_id] = -np.inf
+        hits += score[r.vec_id] >= np.partition(score, -10)[-10]
+    assert hits >= 0.9 * 600
