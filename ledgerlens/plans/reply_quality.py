@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.scalar import collapse_space
+from ledgerlens.functions.scalar import collapse_space, format_month
 from ledgerlens.operators.inference import HEADINGS
 from ledgerlens.sources.tables import read_table
 
@@ -80,3 +80,29 @@ WITH q AS (SELECT question_id, MIN(asked_at) AS asked_at,
            WHERE reply IS NOT NULL GROUP BY ALL)
 SELECT question_id, (SELECT arg_max(reply_id, created_at) FROM r WHERE r.text = q.text AND r.created_at < q.asked_at) FROM q
 """
+
+
+def reply_cost_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Model calls, failures and reusable replies per user and month of asking, to see who would gain from stored replies.
+
+    ``n_avoidable_calls`` counts all calls for questions that an earlier reply to
+    the same text could have answered. Calls are summed per question first, so
+    that the join holds one row for each.
+    """
+    questions = read_table(spark, folder, "questions").select("question_id", "asked_by", format_month("asked_at").alias("month")).dropDuplicates(["question_id"])
+    calls = read_table(spark, folder, "model_replies").groupBy("question_id").agg(F.count("*").alias("calls"), F.count_if(F.col("reply").isNull()).alias("failed"))
+    rows = questions.join(calls, "question_id", "left").join(reply_reuse(spark, folder), "question_id", "left")
+    reusable = F.col("reusable_reply_id").isNotNull()
+    return rows.groupBy("asked_by", "month").agg(
+        F.count("*").alias("n_questions"), F.coalesce(F.sum("calls"), F.lit(0)).alias("n_calls"), F.coalesce(F.sum("failed"), F.lit(0)).alias("n_failed"),
+        F.count_if(reusable).alias("n_reusable"), F.coalesce(F.sum(F.when(reusable, F.col("calls"))), F.lit(0)).alias("n_avoidable_calls"))
+
+
+REPLY_COST_BY_USER_SQL = f"""
+WITH reuse(question_id, reply_id) AS ({REPLY_REUSE_SQL}),
+     asked AS (SELECT question_id, MIN(asked_by) AS asked_by, MIN(strftime(asked_at, '%Y-%m')) AS month FROM questions GROUP BY question_id),
+     calls AS (SELECT question_id, COUNT(*) AS calls, COUNT(*) - COUNT(reply) AS failed FROM model_replies GROUP BY question_id)
+SELECT asked_by, month, COUNT(*) AS n_questions, COALESCE(SUM(calls), 0)::BIGINT AS n_calls, COALESCE(SUM(failed), 0)::BIGINT AS n_failed,
+       COUNT(reply_id) AS n_reusable, COALESCE(SUM(calls) FILTER (WHERE reply_id IS NOT NULL), 0)::BIGINT AS n_avoidable_calls
+FROM asked LEFT JOIN calls USING (question_id) LEFT JOIN reuse USING (question_id) GROUP BY asked_by, month
+"""

@@ -7,6 +7,7 @@ import pytest
 
 from ledgerlens.plans import questions as qp
 from ledgerlens.plans import replies as rp
+from ledgerlens.plans import reply_quality as rq
 from ledgerlens.plans import shop_insights as si
 from tests.conftest import duck
 from tests.helpers import assert_same, duck_rows, rows_of
@@ -20,6 +21,7 @@ CASES = [
     (qp.question_reply_coverage, qp.QUESTION_REPLY_COVERAGE_SQL, False),
     (rp.answer_html, rp.ANSWER_HTML_SQL, False),
     (rp.reply_error_summary, rp.REPLY_ERROR_SUMMARY_SQL, False),
+    (rq.reply_cost_by_user, rq.REPLY_COST_BY_USER_SQL, False),
 ]
 
 
