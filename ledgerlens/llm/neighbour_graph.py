@@ -141,17 +141,18 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     size = nodes.count()
     tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, PIVOTS_EACH * size // PER_TASK)
     edges = stored(_first_graph(nodes, size, tasks), "neighbours")
-    changed = size
+    changed, edges = size, edges.withColumn("known", F.lit(False))
     while changed > SETTLED * size * NEIGHBOURS:
-        graph = stored(_with_vectors(edges, nodes), "neighbour_graph")
+        graph = stored(_with_vectors(edges.drop("known"), nodes), "neighbour_graph")
         least = edges.groupBy("node").agg(F.min("near").alias("least"))
-        start = edges.join(nodes.join(least, "node"), "node")
+        # Links that an earlier round has followed rarely lead to anything new.
+        start = edges.where("NOT known").join(nodes.join(least, "node"), "node")
         walks = start.select(F.col("node").alias("from"), F.col("node").alias("self"), "vec", "least", F.col("other").alias("node"))
         found = _step(walks, graph, "from").withColumnRenamed("from", "node")
-        both = edges.withColumn("known", F.lit(True)).union(found.select(*edges.columns, F.lit(False)))
-        kept = stored(_top(both, "node", NEIGHBOURS, "known"), "neighbours")
-        changed, edges = kept.where("NOT known").count(), kept.drop("known")
-    return stored(_with_vectors(edges, nodes), "neighbour_graph")
+        both = edges.withColumn("known", F.lit(True)).union(found.select("node", "other", "near", F.lit(False)))
+        edges = stored(_top(both, "node", NEIGHBOURS, "known"), "neighbours")
+        changed = edges.where("NOT known").count()
+    return stored(_with_vectors(edges.drop("known"), nodes), "neighbour_graph")
 
 
 def _search(queries: DataFrame, graph: DataFrame) -> DataFrame:
