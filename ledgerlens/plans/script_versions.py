@@ -1,11 +1,12 @@
 """Jobs over changing scripts: a stored column catalog that takes in changes,
-definitions that newer scripts have overtaken, and queries that these broke."""
+the history of definitions, definitions that newer scripts have overtaken, and
+queries that these broke."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import sqltext as st
@@ -82,6 +83,34 @@ def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return stored_columns(spark, store)
 
 
+# ---------------------------------------------------------------- history
+
+
+def definition_periods(versions: DataFrame) -> DataFrame:
+    """The unbroken periods in which scripts defined each column in a certain way.
+
+    A version holds from its time until the path's next one. Versions are
+    numbered per path without their texts; successive numbers with the same
+    definition make one period, which has no end if the last version is in it.
+    """
+    kept = versions.groupBy("path", "version.at").agg(F.max("version").alias("version"))
+    in_time = Window.partitionBy("path").orderBy("at")
+    spans = kept.select("path", "version", F.struct("path", "at", F.lead("at").over(in_time).alias("until"), F.row_number().over(in_time).alias("place")).alias("span"))
+    texts = versions.where("text IS NOT NULL").dropDuplicates(["path", "version"]).join(spans, ["path", "version"])
+    statements = split_statements(clean_scripts(texts, "span")).where(F.col("kind").isin(*ex.TABLE_KINDS))
+    definition = ["table_name", "column_name", "data_type", "is_primary_key", "expression"]
+    found = ex.extract_columns(cut_lineage(statements, "definitions")).select("path.*", *definition).distinct()
+    definition = ["path", *definition]
+    period = F.col("place") - F.row_number().over(Window.partitionBy(*definition).orderBy("place"))
+    return (found.withColumn("period", period).groupBy(*definition, "period")
+            .agg(F.min("at").alias("valid_from"), F.max_by("until", "place").alias("valid_to")).drop("period"))
+
+
+def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each column of the scripts' tables was defined in a certain way, over all stored and changed versions."""
+    return definition_periods(script_versions(spark, folder).unionByName(change_versions(spark, folder)))
+
+
 # ---------------------------------------------------------------- overtaken definitions
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.audit import check_foreign_key, check_primary_key, column_profile, over_length
-from ledgerlens.sources.tables import Shop, read_table
+from ledgerlens.operators.key_discovery import value_overlap
+from ledgerlens.sources.tables import SCHEMAS, Shop, read_table
 
 # Declared primary keys of the shop tables (table, key column).
 PRIMARY_KEYS = [("products", "product_id"), ("customers", "customer_id"),
@@ -169,3 +170,21 @@ FROM (SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email_key,
 WHERE email_key IS NOT NULL AND email_key <> '' AND customer_id IS NOT NULL
 GROUP BY email_key HAVING COUNT(DISTINCT customer_id) >= 2
 """
+
+
+def join_key_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of columns of different shop tables that share values: candidates for join keys that nobody declared."""
+    return value_overlap({table: read_table(spark, folder, table) for table in SHOP_TABLES})
+
+
+JOIN_KEY_DISCOVERY_SQL = "WITH value AS (" + " UNION ALL ".join(
+    f"SELECT '{table}' AS t, '{column}' AS c, '{kind}' AS kind, CAST({column} AS VARCHAR) AS v FROM {table} WHERE {column} IS NOT NULL"
+    for table in SHOP_TABLES for column, kind in SCHEMAS[table]) + """),
+counted AS (SELECT t, c, kind, v, count(*) AS n FROM value GROUP BY ALL),
+total AS (SELECT t, c, sum(n) AS n_rows, count(*) AS n_values FROM counted GROUP BY ALL)
+SELECT a.t AS table_name, a.c AS column_name, b.t AS ref_table, b.c AS ref_column,
+       sum(a.n) / any_value(x.n_rows) AS found_share, any_value(y.n_values / y.n_rows) AS ref_uniqueness
+FROM counted a JOIN counted b ON a.kind = b.kind AND a.v = b.v AND a.t <> b.t
+JOIN total x ON (x.t, x.c) = (a.t, a.c) JOIN total y ON (y.t, y.c) = (b.t, b.c)
+GROUP BY a.t, a.c, b.t, b.c
+"""

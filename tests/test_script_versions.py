@@ -52,6 +52,23 @@ def test_refresh_is_the_same_in_any_batches(spark, folder, scratch_dir):
     assert_same(rows_of(sv.stored_columns(spark, scratch_dir)), want)
 
 
+def test_periods_of_definitions(spark):
+    # Invented versions: the second repeats the first, the third drops y, the fourth restores it, the last deletes the file.
+    texts = [table("T", "x", "y"), "-- again\n" + table("T", "x", "y"), table("T", "x"), table("T", "x", "y"), None]
+    rows = [("p", text, (day(n + 1), True, n)) for n, text in enumerate(texts)]
+    rows += [("p", table("T", "lost"), (day(3), False, 0)), ("q", table("T", "x"), (day(2), False, 0))]
+    got = rows_of(sv.definition_periods(spark.createDataFrame(rows[::-1], f"path string, text string, version {sv.VERSION}")).select("path", "column_name", "valid_from", "valid_to"))
+    assert_same(got, [("p", "x", day(1), day(5)), ("p", "y", day(1), day(3)), ("p", "y", day(4), day(5)), ("q", "x", day(2), None)])
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_open_periods_are_the_current_catalog(spark, data_root, name):
+    path = f"{data_root}/{name}"
+    history = sv.catalog_history(spark, path)
+    now = sv.catalog_refresh(spark, path).select(*history.columns[:6]).distinct()
+    assert_same(rows_of(history.where("valid_to IS NULL").drop("valid_from", "valid_to")), rows_of(now))
+
+
 def test_stale_definitions(spark, folder):
     assert sorted(rows_of(sv.stale_scripts(spark, folder))) == [("b/3.sql", 1, "T", "a/2.sql", 1, ("y", "z")), ("a/1.sql", 1, "T", "b/3.sql", 1, ("y", "z"))][::-1]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlens.plans import revenue_bridge as rb
 from ledgerlens.plans import shop_insights as si
 from ledgerlens.plans import shop_quality as sq
 from ledgerlens.plans import shop_reports as sr
@@ -36,6 +37,8 @@ CASES = [
     (sq.orders_without_lines, sq.ORDERS_WITHOUT_LINES_SQL, False),
     (sq.orders_before_registration, sq.ORDERS_BEFORE_REGISTRATION_SQL, False),
     (sq.order_total_mismatch, sq.ORDER_TOTAL_MISMATCH_SQL, False),
+    (sq.join_key_discovery, sq.JOIN_KEY_DISCOVERY_SQL, False),
+    (rb.total_revenue_bridge, rb.TOTAL_REVENUE_BRIDGE_SQL, False),
     (sq.shared_emails, sq.SHARED_EMAILS_SQL, False),
     (si.customer_order_profile, si.CUSTOMER_ORDER_PROFILE_SQL, False),
     (si.registration_cohorts, si.REGISTRATION_COHORTS_SQL, False),
@@ -52,3 +55,11 @@ def test_matches_duckdb(spark, data_root, folder_name, func, sql, ordered):
     got = rows_of(func(spark, folder))
     want = duck_rows(duck(folder), sql)
     assert_same(got, want, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_causes_add_up_to_the_difference_of_the_totals(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    causes = rb.total_revenue_bridge(spark, folder).collect()
+    by_category, by_customer = (sum(r.total_revenue or 0 for r in job(spark, folder).collect()) for job in (sr.revenue_by_category, sr.revenue_by_customer))
+    assert len(causes) == 8 and sum(r.difference for r in causes) == by_category - by_customer
