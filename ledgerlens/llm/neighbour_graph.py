@@ -6,13 +6,15 @@ search walks the graph greedily: it looks at the neighbours of the best
 vectors found so far until these are all known.
 
 The graph's table holds each vector's neighbours together with their vectors,
-so that a step, of building or searching, is one join on the vector's id.
+so that a step, of building or searching, is one join on the vector's id. It is
+stored in buckets of that id: a step moves the walks to the graph, never the graph.
 Nearness is the inner product. Vectors are first lengthened by one component
 to the same norm, so that the largest inner product is also the nearest.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +30,9 @@ PER_PIVOT = 1_000
 PIVOTS_EACH = 5
 BLOCK = 4096         # vectors that are compared with each other for the first graph
 SETTLED = 0.01       # share of changed links below which the graph is done
-BEAM = 250           # vectors that a search keeps
+BEAM = 100           # vectors that a search keeps
 PER_TASK = 2 * BLOCK
+PER_BUCKET = 20_000  # nodes of the graph's table
 
 
 def _rows(column: pa.Array) -> np.ndarray:
@@ -69,10 +72,15 @@ def _lengthened(nodes: DataFrame) -> DataFrame:
 
 
 def _top(edges: DataFrame, group: str, size: int, *kept: str) -> DataFrame:
-    """The rows with the largest near for each group, ties to the smaller node; each node once."""
+    """The rows with the largest near for each group, ties to the smaller node; each node once.
+
+    least is what another node's near must exceed to be among them.
+    """
     best = edges.groupBy(group, "other").agg(F.max("near").alias("near"), *(F.max(c).alias(c) for c in kept))
     order = Window.partitionBy(group).orderBy(F.desc("near"), "other")
-    return best.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).drop("place")
+    all_of = Window.partitionBy(group)
+    least = F.when(F.count("*").over(all_of) >= size, F.min("near").over(all_of)).otherwise(F.lit(float("-inf")).cast("float"))
+    return best.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).drop("place").withColumn("least", least)
 
 
 def _best_of(near: np.ndarray, size: int) -> np.ndarray:
@@ -111,12 +119,20 @@ def _first_graph(nodes: DataFrame, size: int, tasks: int) -> DataFrame:
     return _top(blocks.mapInArrow(compare, "node long, other long, near float"), "node", NEIGHBOURS)
 
 
-def _with_vectors(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The graph's table: node, and its neighbours with their vectors; links lead both ways."""
+def _graph_table(edges: DataFrame, nodes: DataFrame, buckets: int) -> str:
+    """Store the graph as a table of nodes with their neighbours and the vectors of these, and return its name; links lead both ways."""
+    edges = edges.select("node", "other", "near")
     back = edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "near")
     links = _top(edges.union(back), "node", NEIGHBOURS + NEIGHBOURS // 2)
     others = nodes.select(F.col("node").alias("other"), "vec")
-    return links.join(others, "other").groupBy("node").agg(F.collect_list(F.struct("other", "vec")).alias("links"))
+    graph = links.join(others, "other").groupBy("node").agg(F.collect_list(F.struct("other", "vec")).alias("links"))
+    name = f"neighbour_graph_{uuid.uuid4().hex}"
+    graph.repartition(buckets, "node").write.bucketBy(buckets, "node").sortBy("node").saveAsTable(name)
+    return name
+
+
+def _drop(nodes: DataFrame, table: str) -> None:
+    nodes.sparkSession.sql(f"DROP TABLE {table}")
 
 
 def _step(walks: DataFrame, graph: DataFrame, group: str) -> DataFrame:
@@ -136,23 +152,24 @@ def _step(walks: DataFrame, graph: DataFrame, group: str) -> DataFrame:
     return walks.join(graph, "node").select(group, "self", "vec", "least", "links").mapInArrow(look, f"{group} long, other long, near float")
 
 
-def build_graph(nodes: DataFrame) -> DataFrame:
-    """NN-descent over (node, vec) until few links change: a table of each node's neighbours and their vectors."""
-    size = nodes.count()
-    tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, PIVOTS_EACH * size // PER_TASK)
-    edges = stored(_first_graph(nodes, size, tasks), "neighbours")
-    changed, edges = size, edges.withColumn("known", F.lit(False))
+def build_graph(nodes: DataFrame) -> str:
+    """NN-descent over (node, vec) until few links change: the name of a table of each node's neighbours and their vectors."""
+    spark, size = nodes.sparkSession, nodes.count()
+    tasks = max(spark.sparkContext.defaultParallelism, PIVOTS_EACH * size // PER_TASK)
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PER_BUCKET)
+    edges = stored(_first_graph(nodes, size, tasks).withColumn("known", F.lit(False)), "neighbours")
+    changed = size * NEIGHBOURS
     while changed > SETTLED * size * NEIGHBOURS:
-        graph = stored(_with_vectors(edges.drop("known"), nodes), "neighbour_graph")
-        least = edges.groupBy("node").agg(F.min("near").alias("least"))
+        graph = _graph_table(edges, nodes, buckets)
         # Links that an earlier round has followed rarely lead to anything new.
-        start = edges.where("NOT known").join(nodes.join(least, "node"), "node")
-        walks = start.select(F.col("node").alias("from"), F.col("node").alias("self"), "vec", "least", F.col("other").alias("node"))
-        found = _step(walks, graph, "from").withColumnRenamed("from", "node")
-        both = edges.withColumn("known", F.lit(True)).union(found.select("node", "other", "near", F.lit(False)))
-        edges = stored(_top(both, "node", NEIGHBOURS, "known"), "neighbours")
+        start = edges.where("NOT known").select(F.col("node").alias("from"), F.col("node").alias("self"), F.col("other").alias("node"), "least")
+        walks = start.join(nodes.select(F.col("node").alias("self"), "vec"), "self")
+        found = _step(walks, spark.table(graph), "from").select(F.col("from").alias("node"), "other", "near", F.lit(False).alias("known"))
+        both = edges.select("node", "other", "near", F.lit(True).alias("known")).union(found)
+        edges = stored(_top(both.repartition("node"), "node", NEIGHBOURS, "known"), "neighbours")
+        _drop(nodes, graph)
         changed = edges.where("NOT known").count()
-    return stored(_with_vectors(edges.drop("known"), nodes), "neighbour_graph")
+    return _graph_table(edges, nodes, buckets)
 
 
 def _search(queries: DataFrame, graph: DataFrame) -> DataFrame:
@@ -161,12 +178,13 @@ def _search(queries: DataFrame, graph: DataFrame) -> DataFrame:
     A query's added component is set to zero, so that the inner product alone counts.
     """
     own = queries.select(F.col("node").alias("query"), F.col("node").alias("self"), F.expr("concat(substring(vec, 1, length(vec) - 2), X'0000')").alias("vec"))
-    pool = own.select("query", F.col("query").alias("other"), F.lit(float("-inf")).cast("float").alias("near"), F.lit(False).alias("seen"))
+    nothing = F.lit(float("-inf")).cast("float")
+    pool = own.select("query", F.col("query").alias("other"), nothing.alias("near"), F.lit(False).alias("seen"), nothing.alias("least"))
     while not pool.where("NOT seen").isEmpty():
-        fresh = pool.where("NOT seen").join(own, "query")
-        least = pool.groupBy("query").agg(F.when(F.count("*") >= BEAM, F.min("near")).otherwise(float("-inf")).cast("float").alias("least"))
-        found = _step(fresh.join(least, "query").withColumnRenamed("other", "node"), graph, "query")
-        pool = stored(_top(pool.where("near > '-Infinity'").withColumn("seen", F.lit(True)).union(found.withColumn("seen", F.lit(False))), "query", BEAM, "seen"), "search")
+        fresh = pool.where("NOT seen").select("query", F.col("other").alias("node"), "least").join(own, "query")
+        found = _step(fresh, graph, "query").withColumn("seen", F.lit(False))
+        known = pool.where("near > '-Infinity'").select("query", "other", "near", F.lit(True).alias("seen"))
+        pool = stored(_top(known.union(found).repartition("query"), "query", BEAM, "seen"), "search")
     return pool
 
 
@@ -188,7 +206,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, key: str =
     nodes = stored(_lengthened(reps), "nodes")
     graph = build_graph(nodes)
     queries = rows.where(is_query)
-    found = _search(nodes.join(queries.select("node").distinct(), "node", "left_semi"), graph)
+    found = _search(nodes.join(queries.select("node").distinct(), "node", "left_semi"), spark.table(graph))
+    _drop(nodes, graph)
 
     near = found.select("query", "other").union(queries.select(F.col("node").alias("query"), F.col("node").alias("other")).distinct())
     copies = Window.partitionBy("node").orderBy("id")
