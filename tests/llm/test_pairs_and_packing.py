@@ -10,7 +10,7 @@ import pytest
 from ledgerlens.llm import jaccard_join
 from ledgerlens.llm.neighbour_graph import nearest_neighbours
 from ledgerlens.llm.packing import best_fit, pack_texts
-from ledgerlens.llm.queries import tokenizer_file
+from ledgerlens.llm.queries import packed_documents, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n", "a", "One two", "one TWO", "é ü 日本 🎉 x", "a b c d e f g h " * 2000, "<|endoftext|> it's 3.14\x1c\x85z"]
@@ -55,6 +55,18 @@ def test_best_fit_takes_the_tightest_room():
     assert best_fit([5, 4, 3, 6], 10) == [[3, 1], [0, 2]]
 
 
+def test_packing_fills_its_sequences(spark, data_root):
+    from pyspark.sql import functions as F
+
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    pieces = packed_documents(spark, f"{data_root}/sf0.01")
+    totals = pieces.agg(F.sum("length").alias("ids"), F.countDistinct("sequence_id").alias("sequences"), F.countDistinct("doc_id").alias("docs")).first()
+    fullest = pieces.groupBy("sequence_id").agg(F.sum("length").alias("used")).agg(F.max("used")).first()[0]
+    assert totals.docs == docs.count() and fullest <= 2048
+    # No packing can use fewer sequences than the ids fill.
+    assert totals.sequences <= 1.02 * totals.ids / 2048 + 1
+
+
 @pytest.mark.parametrize("capacity", [2048, 7])
 def test_packing_keeps_every_id(spark, capacity):
     from tokenizers import Tokenizer
