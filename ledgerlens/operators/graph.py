@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.session import cut_lineage
 
 
-def reachability(edges: DataFrame, group: str = "grp", max_rounds: int = 1000) -> DataFrame:
+def reachability(edges: DataFrame, group: str = "grp") -> DataFrame:
     """All (group, node, ancestor, depth) reachable in one or more steps.
 
     ``edges`` has columns (group, src, dst): ``src`` depends on ``dst``.
@@ -30,7 +30,7 @@ def reachability(edges: DataFrame, group: str = "grp", max_rounds: int = 1000) -
     known = cut_lineage(e.select("g", F.col("src").alias("node"), F.col("dst").alias("anc"),
                                  F.lit(1).alias("depth")))
     frontier = known
-    for _ in range(max_rounds):
+    while True:
         step = (frontier.alias("f").join(e.alias("e"), (F.col("f.g") == F.col("e.g")) & (F.col("f.anc") == F.col("e.src")))
                 .select(F.col("f.g").alias("g"), F.col("f.node").alias("node"), F.col("e.dst").alias("anc"),
                         (F.col("f.depth") + 1).alias("depth"))
@@ -42,31 +42,31 @@ def reachability(edges: DataFrame, group: str = "grp", max_rounds: int = 1000) -
             break
         known = cut_lineage(known.unionByName(new))
         frontier = new
-    else:
-        raise RuntimeError(f"reachability did not converge in {max_rounds} rounds")
     return known.withColumnRenamed("g", group)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node with an edge, component = smallest node label.
 
     ``edges`` has columns (a, b), read as undirected. Labels propagate by
-    taking the minimum over neighbours each round until no label changes.
+    taking the minimum over neighbours each round until no label changes. As a
+    label is itself a node, each node then takes over its label's own label,
+    which doubles the way that labels go per round: long chains need few rounds.
     """
     e = edges.select("a", "b").filter(F.col("a") != F.col("b"))
     e = cut_lineage(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = cut_lineage(e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
                          .withColumnRenamed("a", "node"))
-    for _ in range(max_rounds):
+    while True:
         pushed = (e.join(labels.withColumnRenamed("node", "a"), "a")
                   .select(F.col("b").alias("node"), "label"))
         updated = (labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label")))
         updated = cut_lineage(updated)
+        ahead = updated.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        updated = cut_lineage(updated.join(ahead, "label").select("node", F.col("next").alias("label")))
         changed = (updated.alias("n").join(labels.alias("o"), "node")
                    .filter(F.col("n.label") < F.col("o.label")).limit(1).count())
         labels = updated
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")

@@ -59,3 +59,9 @@ def test_components_match_union_find(spark):
     got = {r.node: r.component for r in connected_components(
         spark.createDataFrame(pairs, "a string, b string")).collect()}
     assert got == want
+
+
+def test_long_chains_are_one_component(spark):
+    chain = [(f"{i:04}", f"{i + 1:04}") for i in range(400)]
+    got = connected_components(spark.createDataFrame([*chain, ("x", "y")], "a string, b string"))
+    assert {tuple(r) for r in got.collect()} == {(f"{i:04}", "0000") for i in range(401)} | {("x", "x"), ("y", "x")}
