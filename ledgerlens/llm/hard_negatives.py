@@ -29,6 +29,7 @@ SAMPLE = 4096      # vectors that split points are taken from
 WAYS = 8           # split points of a node
 LEAF = 2048        # vectors that a leaf has if the sample is large enough, and vectors of a block
 QUERIES = 512      # of a block
+VISITS = 4096      # pairs of query and leaf that are made at once
 SLACK = 1e-6       # relative error allowed for distances
 
 QUERY = "anchor long, bound long, vec binary, label long, same boolean, low double, high double"
@@ -208,6 +209,17 @@ def _visit(visits: DataFrame, blocks: DataFrame, count: int) -> DataFrame:
     return stored(_best(asked.join(blocks, "leaf").select("queries", "rows").mapInArrow(compare, "anchor long, bound long, id long, score long"), count), "tree_search")
 
 
+def visits_of(queries: pa.RecordBatch, tree: Tree, longest: float) -> Iterator[pa.RecordBatch]:
+    """The queries with every leaf that they must visit, at most VISITS pairs at a time, as each holds a copy of its query."""
+    x = np.column_stack((_matrix(queries["vec"]), np.zeros(queries.num_rows)))
+    squares = (x * x).sum(axis=1) + longest
+    inner, outer = (np.sqrt(np.maximum(0, squares - 2 * queries[name].to_numpy())) for name in ("high", "low"))
+    at, leaves = leaves_in_reach(x, inner, outer, tree)
+    for start in range(0, len(at), VISITS):
+        some = slice(start, start + VISITS)
+        yield pa.RecordBatch.from_arrays([*queries.take(pa.array(at[some])).columns, pa.array(leaves[some], pa.int32())], [*queries.schema.names, "leaf"])
+
+
 def search(queries: DataFrame, blocks: DataFrame, tree: Tree, longest: float, count: int) -> DataFrame:
     """The best ``count`` rows for each query, found exactly: (anchor, bound, id, score, place).
 
@@ -223,12 +235,8 @@ def search(queries: DataFrame, blocks: DataFrame, tree: Tree, longest: float, co
 
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                x = np.column_stack((_matrix(batch["vec"]), np.zeros(batch.num_rows)))
-                squares = (x * x).sum(axis=1) + longest
-                inner, outer = (np.sqrt(np.maximum(0, squares - 2 * batch[name].to_numpy())) for name in ("high", "low"))
-                at, leaves = leaves_in_reach(x, inner, outer, tree)
-                yield pa.RecordBatch.from_arrays([*batch.take(pa.array(at)).columns, pa.array(leaves, pa.int32())], [*batch.schema.names, "leaf"])
+            for start in range(0, batch.num_rows, QUERIES):
+                yield from visits_of(batch.slice(start, QUERIES), tree, longest)
 
     columns = [part.split()[0] for part in QUERY.split(", ")]
     first = _visit(queries.select(*columns).mapInArrow(home, QUERY + ", leaf int"), blocks, count)

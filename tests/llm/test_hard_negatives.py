@@ -1,6 +1,7 @@
 """Hard negatives against a search of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +58,12 @@ def test_annuli_rule_out_leaves():
     distance = np.linalg.norm(x[:20, None] - x, axis=2)
     needed = {(int(i), int(leaves[j])) for i, j in zip(*np.nonzero((distance >= 1) & (distance <= 3)))}
     assert needed <= set(zip(at.tolist(), reached.tolist())) and len(at) < 0.4 * 20 * len(np.unique(leaves))
+
+
+def test_queries_that_reach_many_leaves_are_copied_in_small_batches():
+    x = np.random.default_rng(8).normal(size=(500, 4))
+    points, children = hn.grow(x, 5)
+    tree = hn.Tree(points, children, np.zeros((*children.shape, hn.WAYS)), np.full((*children.shape, hn.WAYS), 9.0))
+    everywhere = [pa.array([row.tobytes() for row in x[:, :3]], pa.binary()), pa.array([-np.inf] * 500), pa.array([np.inf] * 500)]
+    sizes = [batch.num_rows for batch in hn.visits_of(pa.RecordBatch.from_arrays(everywhere, ["vec", "low", "high"]), tree, 30.0)]
+    assert sum(sizes) == 500 * (children < 0).sum() > 10 * hn.VISITS and max(sizes) <= hn.VISITS
