@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from ledgerlens.functions.clauses import split_clauses
+from ledgerlens.functions.clauses import PART, split_batch, split_clauses
 from ledgerlens.operators import extract as ex
 from ledgerlens.operators.scripts import clean_scripts, split_statements
 from ledgerlens.plans import script_versions, seed_data
@@ -96,3 +98,14 @@ def test_seed_rows(spark, scratch_dir):
         (3, 4, 1, "T", "a", "-4.50"), (3, 4, 2, "T", "b", ""), (3, 4, 3, "T", "c", None), (4, 1, 1, "t", "c", "5"), (4, 1, 2, "t", "b", " x "), (4, 2, 1, "t", "c", "COALESCE(1, 2)"), (4, 2, 2, "t", "b", "a''b")]
     assert {(r.stmt_no, r.row_no, r.reason) for r in spark.read.parquet(rejected).collect()} == {
         (1, 1, "no column list, and no earlier definition of the table"), (3, 3, "2 values for 3 columns"), (5, 1, "no column list, and no earlier definition of the table")}
+
+
+def test_pieces_of_many_statements_do_not_pile_up_as_objects():
+    texts = [None, "", *["INSERT INTO t VALUES " + ", ".join(f"({i}, 'x{i}')" for i in range(500))] * 400]
+    tracemalloc.start()
+    found = split_batch(pa.array(texts, pa.string()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * PART
+    assert found[:2].to_pylist() == [[], []] and len(found) == len(texts)
+    assert [tuple(piece.values()) for piece in found[401].as_py()] == split_clauses(texts[401])
