@@ -133,3 +133,9 @@ def test_normalize_keeps_white_space(spark, folder):
     got = {r.question_id: r.normalized for r in qp.normalize_questions(spark, folder).collect()}
     assert got[10] == "  which tables hold\ndigest data? " and got[9] == ""
     assert len(got) == len(QUESTIONS)
+
+
+def test_matches_are_not_shuffled(spark, folder):
+    for search in (qp.describe_tables,):
+        plan = search(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[:plan.index("Join")]
