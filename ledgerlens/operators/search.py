@@ -268,6 +268,10 @@ def asset_terms(candidates: DataFrame) -> DataFrame:
 
 
 def search_assets(routed: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(question_id, kind, name) for assets sharing a term with an asset question."""
-    q = _terms_of(routed, "search_assets")
-    return q.join(asset_terms(candidates), "term").select("question_id", "kind", "name").distinct()
+    """(question_id, kind, name) for assets sharing a term with an asset question.
+
+    Questions with the same terms are answered once.
+    """
+    asked = with_term_set(routed.filter(F.col("intent") == F.lit("search_assets")))
+    found = term_sets(asked).join(asset_terms(candidates), "term").select("set_id", "kind", "name").distinct()
+    return asked.select("question_id", "set_id").join(found, "set_id").select("question_id", "kind", "name")

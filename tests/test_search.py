@@ -136,6 +136,6 @@ def test_normalize_keeps_white_space(spark, folder):
 
 
 def test_matches_are_not_shuffled(spark, folder):
-    for search in (qp.describe_tables, qp.find_relationships):
+    for search in (qp.describe_tables, qp.find_relationships, qp.search_assets):
         plan = search(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan[:plan.index("Join")]
