@@ -109,3 +109,12 @@ def test_pieces_of_many_statements_do_not_pile_up_as_objects():
     assert peak < 40 * PART
     assert found[:2].to_pylist() == [[], []] and len(found) == len(texts)
     assert [tuple(piece.values()) for piece in found[401].as_py()] == split_clauses(texts[401])
+
+
+def times_read(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+
+
+def test_foreign_keys_read_each_statement_once(spark):
+    found = ex.extract_foreign_keys(statements(spark, "CREATE TABLE t (id INT REFERENCES u (id))"))
+    assert times_read(found) == 1 and [r.ref_table for r in found.collect()] == ["u"]
