@@ -42,7 +42,7 @@ NOT_FOUND_MESSAGE = "The SQL code does not contain the information needed to ans
 
 def question_words(text: Column) -> Column:
     """Distinct-agnostic array of words of a question (empty pieces dropped)."""
-    return F.filter(F.split(F.lower(text), r"[^a-z0-9_]+"), lambda w: w != F.lit(""))
+    return F.array_remove(F.split(F.lower(text), r"[^a-z0-9_]+"), "")
 
 
 def _finish_terms(terms: Column) -> Column:
@@ -79,8 +79,8 @@ def distinct_questions(questions: DataFrame, *cols: str) -> DataFrame:
 
 def route_questions(questions: DataFrame) -> DataFrame:
     """(question_id, intent, question) for every distinct question."""
-    q = distinct_questions(questions)
-    return q.select("question_id", route(question_words(F.col("question"))).alias("intent"), "question")
+    q = distinct_questions(questions).withColumn("words", question_words(F.col("question")))
+    return q.select("question_id", route(F.col("words")).alias("intent"), "question")
 
 
 def _words_of(routed: DataFrame, intent: str) -> DataFrame:

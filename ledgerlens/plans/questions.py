@@ -149,6 +149,8 @@ def _fact_index(df: DataFrame, word, fact, detail) -> DataFrame:
 def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly one three-section bulleted answer per distinct question.
 
+    An answer depends only on the set of a question's words. Questions that share
+    it are looked up once, as one, and each gets the finished answer at the end.
     Each search contributes (question_id, fact, detail, n) rows, where n
     counts the catalog occurrences of the fact; every distinct fact is listed,
     the most frequent first, and the context states how many matches and distinct facts were
@@ -156,7 +158,9 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     information.
     """
     s, tables, columns, keys, joins, metrics = write_catalog(statements_of(spark, folder), new_work_dir(spark, "catalog"))
-    routed = cut_lineage(routed_of(spark, folder), "routed_questions")
+    words = F.array_sort(F.array_distinct(se.question_words(F.col("question"))))
+    asked = cut_lineage(routed_of(spark, folder).withColumn("answer_id", F.sha2(F.concat_ws(" ", words), 256)), "routed_questions")
+    routed = cut_lineage(asked.groupBy(F.col("answer_id").alias("question_id")).agg(F.min("intent").alias("intent"), F.min("question").alias("question")), "distinct_questions")
     metric_idx = _fact_index(metrics, F.lower("metric_name"), F.concat_ws(" = ", "metric_name", "expression"),
                              F.concat(F.lit("defined in "), F.col("path")))
     column_idx = _fact_index(columns, F.lower("column_name"), F.concat_ws(".", "table_name", "column_name"),
@@ -208,10 +212,11 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
             "supporting_details"),
         F.when(has, context).otherwise(F.concat(bullet, F.lit("Search: "), F.col("intent"), F.lit("; 0 matches.")))
         .alias("additional_context"))
-    return out.withColumn("answer", F.concat(
+    answers = cut_lineage(out.withColumnRenamed("question_id", "answer_id").withColumn("answer", F.concat(
         F.lit("<strong>Direct Answer:</strong>\n"), "direct_answer",
         F.lit("\n\n<strong>Supporting Details:</strong>\n"), "supporting_details",
-        F.lit("\n\n<strong>Additional Context:</strong>\n"), "additional_context"))
+        F.lit("\n\n<strong>Additional Context:</strong>\n"), "additional_context")), "answers")
+    return asked.select("question_id", "answer_id").join(answers, "answer_id").drop("answer_id")
 
 
 # ---------------------------------------------------------------- question statistics

@@ -139,3 +139,8 @@ def test_matches_are_not_shuffled(spark, folder):
     for search in (qp.describe_tables, qp.find_relationships, qp.search_assets):
         plan = search(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan[:plan.index("Join")]
+
+
+def test_questions_with_the_same_words_are_answered_once(spark, folder):
+    plan = qp.answer_questions(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Aggregate" not in plan
