@@ -118,3 +118,7 @@ def times_read(df):
 def test_foreign_keys_read_each_statement_once(spark):
     found = ex.extract_foreign_keys(statements(spark, "CREATE TABLE t (id INT REFERENCES u (id))"))
     assert times_read(found) == 1 and [r.ref_table for r in found.collect()] == ["u"]
+
+
+def test_columns_used_read_each_statement_once_for_each_way_of_naming(spark):
+    assert times_read(script_versions.columns_used(statements(spark, "SELECT a FROM t"))) == 2
