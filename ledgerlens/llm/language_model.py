@@ -1,14 +1,17 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
 The probability of a word is that of its class, given the words before it,
-times that of the word within its class. The class factor is a softmax over
-weights of hashed features: each of the last words alone (skips) and the last
-two together (n-gram). Tasks update the weights by the gradient over their own
-texts, and the updates are averaged by how often each feature occurred.
+times that of the word within its class, given the same words. Both factors are
+softmaxes over weights of hashed features: each of the last words alone (skips)
+and the last two together (n-gram). A large class is divided again and again, so
+that its words are told apart by a few choices among BRANCHES each. Tasks update
+the weights by the gradient over their own texts, and the updates are averaged
+by how often each feature occurred.
 
 Classes hold words of like frequency that stand near the same frequent words.
 Counts cover all words; those beyond a vocabulary of fixed size are looked up
-by a join and share one class, which also holds a place for unseen words.
+by a join. Words too rare for CLASSED share one class, which also holds a place
+for unseen ones; within it each has its plain share, whatever stands before it.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ BINS = (32, 512, 8192)     # ranks at which a group's next class begins
 START_SHIFT = np.uint64(43)  # leaves the first 21 bits of a hash
 SKIPS = 3
 BUCKETS = 1 << 13          # of each kind of feature
+BRANCHES = 16              # within a class, each choice is among so many parts or words
+CHOICES = 4                # enough for a class that holds all CLASSED words
+BRANCH_ROWS = 1 << 14      # of weights for pairs of a feature and a choice
+BRANCH_SHIFT = np.uint64(50)  # leaves the first 14 bits of a hash
 STEP = 0.2
 TOKENS_PER_UPDATE = 32_768
 COUNTS_PER_ROW_GROUP = 2_000_000
@@ -48,6 +55,7 @@ class Vocabulary(NamedTuple):
     counts: np.ndarray
     classes: np.ndarray
     starts: np.ndarray  # for each beginning of a hash, the first place where it may be
+    choices: np.ndarray  # for each, what leads to it within its class: choice * BRANCHES + branch, or -1; the last row is for other words
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
         """Places in the vocabulary, -1 for other words."""
@@ -136,7 +144,8 @@ def make_vocabulary(docs: DataFrame, text: str, counts: DataFrame) -> Vocabulary
     hashes = top["word"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     starts = np.searchsorted(hashes[order], np.arange(1 << 64 - int(START_SHIFT), dtype=np.uint64) << START_SHIFT)
-    bare = Vocabulary(hashes[order], order, top["n"].to_numpy().astype(np.int64)[order], np.zeros(len(order), np.int64), starts.astype(np.int32))
+    bare = Vocabulary(hashes[order], order, top["n"].to_numpy().astype(np.int64)[order], np.zeros(len(order), np.int64), starts.astype(np.int32),
+                      np.full((len(order) + 1, CHOICES), -1, np.int32))
     shared = docs.sparkSession.sparkContext.broadcast(bare)
 
     def meet(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -169,54 +178,134 @@ def make_vocabulary(docs: DataFrame, text: str, counts: DataFrame) -> Vocabulary
     group = ((table + share) / (share + 1e-9)).argmax(axis=1)
     classes = np.where(order < CLASSED, 2 + group[np.minimum(order, CLASSED - 1)] * (len(BINS) + 1) + np.searchsorted(BINS, order, "right"), 0)
     classes[bare.hashes == END] = 1
-    return bare._replace(classes=classes)
+    return bare._replace(classes=classes, choices=_choices(classes, order))
+
+
+def _choices(classes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Number the choices that lead to each word within its class, where words of like rank stay together."""
+    order = np.lexsort((ranks, classes))
+    first = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+    place, sizes = np.empty(len(order), np.int64), np.diff(first)
+    place[order] = np.arange(len(order)) - first[classes[order]]
+    found, n = np.full((len(order) + 1, CHOICES), -1, np.int32), 0
+    for i in range(CHOICES):
+        part = BRANCHES ** i
+        divided = np.flatnonzero((classes > 0) & (sizes[classes] > part))
+        names, choice = np.unique(classes[divided] * CLASSED + place[divided] // (part * BRANCHES), return_inverse=True)
+        found[divided, i] = (n + choice) * BRANCHES + place[divided] // part % BRANCHES
+        n += len(names)
+    return found
+
+
+def _branch_bias(vocabulary: Vocabulary) -> np.ndarray:
+    """For each choice the logarithms of its branches' shares of all occurrences."""
+    at, i = np.nonzero(vocabulary.choices >= 0)
+    branch = vocabulary.choices[at, i]
+    n = np.bincount(branch, vocabulary.counts[at], BRANCHES * (int(branch.max(initial=0)) // BRANCHES + 1)).reshape(-1, BRANCHES)
+    return np.log(np.maximum(n, 1e-30) / np.maximum(n.sum(axis=1, keepdims=True), 1)).astype(np.float32)
 
 
 def _features(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The weight rows of each token's history, one column for each kind of feature."""
+    """Hashes of each token's history, one row for each kind of feature."""
     last = [_history(tokens, first, back) for back in range(1, SKIPS + 1)]
-    kinds = [*last, mix(last[0] + mix(last[1]))]
-    return np.column_stack([(x >> np.uint64(20)).astype(np.int64) % BUCKETS + k * BUCKETS for k, x in enumerate(kinds)])
+    return np.stack([*last, mix(last[0] + mix(last[1]))])
+
+
+def _class_rows(features: np.ndarray) -> np.ndarray:
+    """The rows of weights that features have for the choice of a class."""
+    kinds = np.arange(len(features), dtype=np.uint64)[:, None]
+    return ((features >> np.uint64(20)) % np.uint64(BUCKETS) + kinds * np.uint64(BUCKETS)).astype(np.uint16)
+
+
+def _branch_rows(features: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    """The rows of weights that features have for choices within classes."""
+    kinds = np.arange(len(features), dtype=np.uint64)[:, None]
+    names = (choices.astype(np.uint64) * np.uint64(len(features)) + kinds) * np.uint64(0x9E3779B97F4A7C15)
+    return (((features ^ names) * np.uint64(0xD1342543DE82EF95)) >> BRANCH_SHIFT).astype(np.uint16)
 
 
-def _class_chances(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The softmax over classes for each row of features."""
-    chances = weights[features[:, 0]] + bias
-    for column in features.T[1:]:
-        chances += weights[column]
-    chances -= chances.max(axis=1, keepdims=True)
+def _chances(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The softmax over the sums of the given rows of weights and the bias."""
+    chances = weights.take(rows[0], axis=0)
+    for row in rows[1:]:
+        chances += weights.take(row, axis=0)
+    chances += bias
+    np.clip(chances, -60, 60, out=chances)
     np.exp(chances, out=chances)
-    chances /= chances.sum(axis=1, keepdims=True)
+    chances /= (chances @ np.ones(chances.shape[1], np.float32))[:, None]
     return chances
 
 
-def train(docs: DataFrame, text: str, vocabulary: Vocabulary, bias: np.ndarray) -> np.ndarray:
-    """Feature weights by gradient updates in every task over all its texts, then averaged."""
-    shared, rows = docs.sparkSession.sparkContext.broadcast(vocabulary), (SKIPS + 1) * BUCKETS
+class Weights:
+    """Weights that one task learns, with what their steps and their average need.
+
+    Where all kinds of features share the rows, their gradients are summed first.
+    """
+
+    def __init__(self, rows: int, width: int, shared: bool):
+        self.shared = shared
+        self.values, self.squares = np.zeros((rows, width), np.float32), np.ones((rows, width), np.float32)
+        self.seen = np.zeros((rows, 1), np.float32)
+
+    def learn(self, bias: np.ndarray, rows: np.ndarray, goal: np.ndarray) -> None:
+        """A step along the gradient over some tokens, of which ``goal`` came true."""
+        error = -_chances(self.values, bias, rows)
+        error[np.arange(len(goal)), goal] += 1
+        for row in rows.reshape(-1, rows.size) if self.shared else rows:
+            order = np.argsort(row, kind="stable")  # a radix sort, as these are 16-bit numbers
+            in_order = row[order].astype(np.int64)
+            starts = np.flatnonzero(np.diff(in_order, prepend=-1))
+            touched, n = in_order[starts], np.diff(starts, append=len(in_order))
+            pairs = error.take(order % len(goal), axis=0).view(np.complex64)  # adds two numbers at a time
+            gradient = np.add.reduceat(pairs, starts).view(np.float32)
+            squares = self.squares.take(touched, axis=0) + gradient ** 2
+            self.squares[touched] = squares
+            self.values[touched] += STEP * gradient / np.sqrt(squares)
+            self.seen[touched, 0] += n
+
+    def weighted(self) -> np.ndarray:
+        return np.hstack((self.values * self.seen, self.seen)).ravel()
+
+
+def train(docs: DataFrame, text: str, vocabulary: Vocabulary, bias: np.ndarray, branch_bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights for classes and for choices within them, by gradient updates in every task over all its texts, then averaged."""
+    shared, rows = docs.sparkSession.sparkContext.broadcast((vocabulary, branch_bias)), (SKIPS + 1) * BUCKETS
 
     def update(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        known, weights = shared.value, np.zeros((rows, CLASSES), np.float32)
-        squares, seen = np.full((rows, CLASSES), 1.0, np.float32), np.zeros((rows, 1), np.float32)
+        known, inner_bias = shared.value
+        classes, branches = Weights(rows, CLASSES, shared=False), Weights(BRANCH_ROWS, BRANCHES, shared=True)
         for tokens, first in parts:
             at, features = known.find(tokens), _features(tokens, first)
             wanted = np.where(at >= 0, known.classes[at], 0)
             for a in range(0, len(tokens), TOKENS_PER_UPDATE):
-                some, goal = features[a:a + TOKENS_PER_UPDATE], wanted[a:a + TOKENS_PER_UPDATE]
-                error = -_class_chances(weights, bias, some)
-                error[np.arange(len(goal)), goal] += 1
-                for column in some.T:
-                    order = np.argsort(column.astype(np.uint16), kind="stable")  # a radix sort
-                    sorted_rows = column[order]
-                    starts = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
-                    touched, n = sorted_rows[starts], np.diff(starts, append=len(sorted_rows))
-                    gradient = np.add.reduceat(error[order], starts)
-                    squares[touched] += gradient ** 2
-                    weights[touched] += STEP * gradient / np.sqrt(squares[touched])
-                    seen[touched, 0] += n
-        return np.hstack((weights * seen, seen))
-
-    total = _summed(docs, text, update).reshape(rows, CLASSES + 1)
-    return total[:, :-1] / (total[:, -1:] + 1)
+                some = features[:, a:a + TOKENS_PER_UPDATE]
+                classes.learn(bias, _class_rows(some), wanted[a:a + TOKENS_PER_UPDATE])
+                token, choice, branch = _made(known, at[a:a + TOKENS_PER_UPDATE])
+                if len(token):
+                    branches.learn(inner_bias.take(choice, axis=0), _branch_rows(some.take(token, axis=1), choice), branch)
+        return np.concatenate((classes.weighted(), branches.weighted()))
+
+    total = _summed(docs, text, update)
+    parts = total[:rows * (CLASSES + 1)].reshape(rows, -1), total[rows * (CLASSES + 1):].reshape(BRANCH_ROWS, -1)
+    return tuple(part[:, :-1] / (part[:, -1:] + 1) for part in parts)
+
+
+def _made(vocabulary: Vocabulary, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The choices within classes that give the words at these places: the index of the word, the choice and the branch taken."""
+    made = vocabulary.choices.take(at, axis=0, mode="wrap").ravel()
+    some = np.flatnonzero(made >= 0)
+    return some // CHOICES, made[some] // BRANCHES, made[some] % BRANCHES
+
+
+def _log_chances(vocabulary: Vocabulary, weights: tuple[np.ndarray, np.ndarray], bias: np.ndarray, branch_bias: np.ndarray,
+                 features: np.ndarray, at: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """log10 of the chance of each word's class and, within it, of the choices that give the word."""
+    chance = _chances(weights[0], bias, _class_rows(features))[np.arange(len(at)), classes]
+    token, choice, branch = _made(vocabulary, at)
+    if not len(token):
+        return np.log10(np.maximum(chance, 1e-30))
+    inner = _chances(weights[1], branch_bias.take(choice, axis=0), _branch_rows(features.take(token, axis=1), choice))[np.arange(len(token)), branch]
+    return np.log10(np.maximum(chance, 1e-30)) + np.bincount(token, np.log10(np.maximum(inner, 1e-30)), len(at))
 
 
 def held_out(key: str, folds: int = 10):
@@ -246,25 +335,24 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     rest = size.n - by_class.sum() + SMOOTHING * (size.v - inside.sum() + 1)  # of words without a class, and the unseen one
     by_class[0] = rest
     bias = np.log((by_class + 1e-3) / (by_class.sum() + 1e-3 * CLASSES)).astype(np.float32)
-    weights = train(learned, text, vocabulary, bias)
+    branch_bias = _branch_bias(vocabulary)
+    weights = train(learned, text, vocabulary, bias, branch_bias)
 
     everything, log_rest = np.log10(size.n + SMOOTHING * (size.v + 1)), np.log10(rest)
     base = np.log10(vocabulary.counts + SMOOTHING) - everything
-    own = np.where(inside, np.log10(np.maximum(vocabulary.counts, 1)) - np.log10(np.maximum(by_class[vocabulary.classes], 1e-9)),
-                   np.log10(vocabulary.counts + SMOOTHING) - log_rest)
-    model = spark.sparkContext.broadcast((vocabulary, weights, bias, np.append(base, -everything), np.append(own, -log_rest)))
+    own = np.where(inside, 0, np.log10(vocabulary.counts + SMOOTHING) - log_rest)
+    model = spark.sparkContext.broadcast((vocabulary, weights, bias, branch_bias, np.append(base, -everything), np.append(own, -log_rest)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, weights, bias, base, own = model.value
+        known, weights, bias, branch_bias, base, own = model.value
         for batch in batches:
             for part in pieces_of(batch, text):
                 tokens, first = _tokens(part[text])
                 at, features = known.find(tokens), _features(tokens, first)
                 wanted, plain, scored = np.where(at >= 0, known.classes[at], 0) if len(known.hashes) else np.zeros(len(at), int), base[at], own[at]
                 for a in range(0, len(tokens), TOKENS_PER_UPDATE):
-                    chance = _class_chances(weights, bias, features[a:a + TOKENS_PER_UPDATE])
-                    goal = wanted[a:a + TOKENS_PER_UPDATE]
-                    scored[a:a + TOKENS_PER_UPDATE] += np.log10(np.maximum(chance[np.arange(len(goal)), goal], 1e-30))
+                    block = slice(a, a + TOKENS_PER_UPDATE)
+                    scored[block] += _log_chances(known, weights, bias, branch_bias, features[:, block], at[block], wanted[block])
                 other = at < 0
                 ends = np.concatenate(([0], np.cumsum(other)))[first].astype(np.int32)
                 sums = [np.add.reduceat(x, first[:-1]) for x in (plain, scored)]

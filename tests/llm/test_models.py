@@ -5,9 +5,10 @@ import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerlens.llm import merge_dropout
+from ledgerlens.llm import language_model, merge_dropout
 from ledgerlens.llm.language_model import score_texts
 from ledgerlens.llm.quality_classifier import document_statistics, score_quality
 from ledgerlens.llm.queries import tokenizer_file
@@ -31,6 +32,23 @@ def test_model_beats_counts_on_held_out_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_context_tells_words_of_one_class_apart(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"a{i} b{i}" for i in rng.integers(0, 20, 50)) for _ in range(2000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    known = language_model.make_vocabulary(docs, "text", language_model.count_words(docs, "text"))
+    classes = np.minimum(known.classes, 2)  # the end, and all words together
+    known = known._replace(classes=classes, choices=language_model._choices(classes, known.ranks))
+    bias, inner = np.full(language_model.CLASSES, -50, np.float32), language_model._branch_bias(known)
+    bias[1:3] = 0
+    weights = language_model.train(docs, "text", known, bias, inner)
+    for i in range(20):
+        tokens, first = language_model._tokens(pa.array([f"b7 a{i} b{i}"]))
+        history = language_model._features(tokens, first)[:, 2:3].repeat(len(classes), axis=1)
+        chances = 10 ** language_model._log_chances(known, weights, bias, inner, history, np.arange(len(classes)), classes)
+        assert abs(chances.sum() - 1) < 1e-4 and chances.argmax() == known.find(tokens[2:3])[0]
+
+
 def test_classifier_separates_held_out_rows(spark):
     rng = np.random.default_rng(2)
     good = [" ".join(f"w{x}" for x in rng.integers(0, 500, 80)) + ".\nMore of it." for _ in range(200)]
