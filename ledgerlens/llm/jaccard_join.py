@@ -2,13 +2,12 @@
 
 Two texts whose sets reach the wanted similarity must share a shingle within
 a short prefix of both sets, under whatever order the shingles are put in.
-The join uses this three times:
+Here shingles of rare buckets come first. Prefixes then hold few shingles that
+many texts share, and a text with many shingles of its own meets no other.
 
-1. Under the first order, shingles of rare buckets come first. Prefixes then
-   hold few shingles that many texts share, and a text with many shingles of
-   its own meets no other.
-2. Candidates must also share a prefix shingle under two further orders.
-3. Only what passes all of them is compared shingle by shingle.
+Candidates whose sizes and parity bits fit are compared shingle by shingle.
+Their texts are brought together for that, as these take less room than the
+sets.
 
 A group of near copies isn't expanded into its pairs. Each prefix shingle
 first offers every text one partner, the one with the fewest rarer shingles.
@@ -23,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored, tree_total
@@ -33,7 +33,7 @@ SLOT_BITS = 21  # shingle frequencies are kept for 2**21 buckets of shingles
 COMMON = 160    # levels from here on are far beyond chance
 PARITY_WORDS = 8
 WANTED_BITS = 25
-ORDERS = tuple(np.uint64(x) for x in (0x51ED270B, 0xA3C59AC2F1, 0x1F83D9ABFB41BD6B))
+ORDER = np.uint64(0x51ED270B)
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -71,7 +71,7 @@ def shingle_levels(docs: DataFrame, text: str, width: int) -> np.ndarray:
 
 def _signatures(docs: DataFrame, key: str, text: str, width: int, percent: int, levels) -> DataFrame:
     """Per row its key, set size (n) and set (node); for the first row of each set that a
-    task meets also the prefix under the first order and the parity bits.
+    task meets also the prefix, the parity bits and a hash of the text (text_id).
 
     A node's four highest bits tell how much of the prefix is rare, so that of
     many near copies the one with the fewest changes has the smallest node.
@@ -80,12 +80,12 @@ def _signatures(docs: DataFrame, key: str, text: str, width: int, percent: int,
         level, seen = levels.value, set()
         for batch in batches:
             for part in pieces_of(batch, text):
-                sizes, nodes, prefixes, parities = [], [], [], []
+                sizes, nodes, prefixes, parities, firsts = [], [], [], [], []
                 for s in shingle_sets(split_words(part[text]), width):
                     node = prefix = parity = None
                     if n := len(s):
                         own, k = level[_slots(s)], _prefix_size(n, percent)
-                        rank = (mix(s ^ ORDERS[0]) >> np.uint64(8)) | (own.astype(np.uint64) << np.uint64(56))
+                        rank = (mix(s ^ ORDER) >> np.uint64(8)) | (own.astype(np.uint64) << np.uint64(56))
                         first = np.argpartition(rank, k - 1)[:k]
                         rare = min(7, int(8 * (own[first] < COMMON).mean()))
                         node = (rare << 60) | _fingerprint(s)
@@ -94,57 +94,49 @@ def _signatures(docs: DataFrame, key: str, text: str, width: int, percent: int,
                             prefix = s[first[np.argsort(rank[first])]].view(np.int64)
                             odd = np.bincount((s & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
                             parity = np.packbits(odd.astype(np.uint8)).view(np.int64)
-                    for column, value in zip((sizes, nodes, prefixes, parities), (n, node, prefix, parity)):
+                    for column, value in zip((sizes, nodes, prefixes, parities, firsts), (n, node, prefix, parity, prefix is not None)):
                         column.append(value)
                 longs = pa.list_(pa.int64())
+                text_ids = pc.if_else(pa.array(firsts, pa.bool_()), part["text_id"], None)
                 yield pa.RecordBatch.from_arrays(
-                    [part[key], pa.array(sizes, pa.int32()), pa.array(nodes, pa.int64()), pa.array(prefixes, longs), pa.array(parities, longs)],
-                    ["id", "n", "node", "prefix", "parity"])
+                    [part[key], pa.array(sizes, pa.int32()), pa.array(nodes, pa.int64()), pa.array(prefixes, longs), pa.array(parities, longs), text_ids],
+                    ["id", "n", "node", "prefix", "parity", "text_id"])
 
-    return docs.select(key, text).mapInArrow(
-        sign, f"id {docs.schema[key].dataType.simpleString()}, n int, node long, prefix array<long>, parity array<long>")
+    return docs.select(key, text, F.xxhash64(text).alias("text_id")).mapInArrow(
+        sign, f"id {docs.schema[key].dataType.simpleString()}, n int, node long, prefix array<long>, parity array<long>, text_id long")
 
 
-def _marked(nodes: DataFrame) -> np.ndarray:
-    """A bit table of fixed size with a mark for each node's fingerprint."""
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bit table of fixed size with a mark for each text_id."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(1 << WANTED_BITS - 3, np.uint8)
         for batch in batches:
-            at = batch["node"].to_numpy() & ((1 << WANTED_BITS) - 1)
+            at = batch["text_id"].to_numpy() & ((1 << WANTED_BITS) - 1)
             np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
         yield pa.RecordBatch.from_pydict({"bits": pa.array([bits.tobytes()], pa.binary())})
 
-    tables = nodes.select("node").mapInArrow(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
+    tables = ids.select("text_id").mapInArrow(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
     return tree_total(tables, np.bitwise_or, np.zeros(1 << WANTED_BITS - 3, np.uint8))
 
 
-def _shingles(docs: DataFrame, text: str, width: int, percent: int, wanted: DataFrame) -> DataFrame:
-    """Whole sets of the wanted nodes, with their prefixes under the second and third order.
+def _texts(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
+    """The texts of the wanted text_ids, each once, and a few others.
 
-    Texts are read again, as whole sets of all texts would take more room than
-    the texts. The bit table keeps most unwanted ones from being shuffled.
+    The bit table keeps most unwanted ones from being shuffled.
     """
     marks = docs.sparkSession.sparkContext.broadcast(_marked(wanted))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, seen, kind = marks.value, set(), pa.list_(pa.int64())
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, seen = marks.value, set()
         for batch in batches:
-            for part in pieces_of(batch, text):
-                found = []
-                for s in shingle_sets(split_words(part[text]), width):
-                    print_ = _fingerprint(s)
-                    at = print_ & ((1 << WANTED_BITS) - 1)
-                    if bits[at >> 3] >> (at & 7) & 1 and print_ not in seen:
-                        seen.add(print_)
-                        found.append((print_, s.view(np.int64), *(s[np.argsort(mix(s ^ o))[:_prefix_size(len(s), percent)]].view(np.int64) for o in ORDERS[1:])))
-                if found:
-                    prints, *columns = zip(*found)
-                    yield pa.RecordBatch.from_arrays([pa.array(prints, pa.int64()), *(pa.array(c, kind) for c in columns)],
-                                                     ["print", "shingles", "second", "third"])
+            ids = batch["text_id"].to_numpy()
+            at = ids & ((1 << WANTED_BITS) - 1)
+            found = {ids[i]: i for i in np.flatnonzero(bits[at >> 3] >> (at & 7) & 1).tolist() if ids[i] not in seen}
+            seen.update(found)
+            yield batch.take(pa.array(found.values(), pa.int64()))
 
-    found = docs.select(text).mapInArrow(sets, "print long, shingles array<long>, second array<long>, third array<long>")
-    names = wanted.select("node", F.expr(f"node & {(1 << 60) - 1}").alias("print"))
-    return names.join(found, "print").dropDuplicates(["node"]).drop("print")
+    found = docs.select(F.xxhash64(text).alias("text_id"), F.col(text).alias("text")).mapInArrow(pick, "text_id long, text string")
+    return found.dropDuplicates(["text_id"])
 
 
 def _fits(a_pos: str, a_n: str, b_pos: str, b_n: str, percent: int):
@@ -165,14 +157,19 @@ def _alike(a: str, b: str, percent: int):
     return (F.least(f"{a}n", f"{b}n") >= need) & (flips <= total - 2 * need)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs (a, b), those that all orders admit and whose sets are similar enough."""
-    left, right = (sets.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("second", "third", "shingles"))) for side in "ab")
-    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
-            .where(100 * common >= percent * (F.size("a_shingles") + F.size("b_shingles") - common))
-            .select("a", "b"))
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Of the pairs (a, b), those whose sets are similar enough."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces_of(batch, "a_text"):
+                sets = zip(*(shingle_sets(split_words(part[side]), width) for side in ("a_text", "b_text")))
+                sizes = ((len(a), len(b), len(np.intersect1d(a, b, assume_unique=True))) for a, b in sets)
+                alike = [100 * common >= percent * (a + b - common) for a, b, common in sizes]
+                yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    left, right = (texts.select(F.col("text_id").alias(f"{side}_text_id"), F.col("text").alias(f"{side}_text")) for side in "ab")
+    both = pairs.join(left, "a_text_id").join(right, "b_text_id")
+    return both.select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
 
 
 def link_classes(links: DataFrame) -> DataFrame:
@@ -180,28 +177,27 @@ def link_classes(links: DataFrame) -> DataFrame:
 
     Every round, each node and its larger neighbours link to its smallest
     neighbour, then its smaller ones do; the number of rounds grows with the
-    logarithm of the longest chain. Each round is stored.
+    logarithm of the longest chain. Either half is one shuffle, in which
+    repeated links also fall away. Each round is stored.
     """
-    edges = stored(links.select("a", "b").where("a <> b").distinct(), "link_classes")
+    ordered = Window.partitionBy("a").orderBy("b")
+    least, repeated = F.least("a", F.first("b").over(ordered)), F.coalesce(F.lag("b").over(ordered) == F.col("b"), F.lit(False))
+    edges = links.select("a", "b").where("a <> b")
     while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("root"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        large = stored(larger.union(least.select("a", F.col("root").alias("b"))).where("a <> b").distinct(), "link_classes")
-        up = large.groupBy("a").agg(F.min("b").alias("root"))
-        small = large.join(up, "a").select(F.when(F.col("b") == F.col("root"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("root").alias("b"))
-        after = stored(small.where("a <> b").distinct(), "link_classes")
-        settled = after.groupBy("a").count().where("count > 1").isEmpty() and after.join(after.select(F.col("a").alias("b")), "b", "left_semi").isEmpty()
-        if settled:
-            return after.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        edges = after
-
-
-def _classes(docs: DataFrame, text: str, width: int, percent: int, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The links among candidate pairs, and the classes that they make."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = stored(_verified(pairs, stored(_shingles(docs, text, width, percent, wanted), "shingle_sets"), percent), "links")
-    return links, link_classes(links)
+        both = edges.union(edges.select("b", "a")).select("a", "b", least.alias("root"), repeated.alias("repeated")).where("NOT repeated")
+        large = both.select(F.expr("CASE WHEN b > a THEN b WHEN b = root THEN a END").alias("a"), F.col("root").alias("b")).where("a <> b")
+        small = large.select("a", "b", least.alias("root"), repeated.alias("repeated")).where("NOT repeated")
+        edges = stored(small.select(F.when(F.col("b") == F.col("root"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("root").alias("b")), "link_classes")
+        # Done when every node has one root, and every root only itself.
+        roots = edges.union(edges.select("b", "b")).groupBy("a").agg((F.min("b") < F.max("b")).alias("open"))
+        if not roots.agg(F.bool_or("open")).first()[0]:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).distinct()
+
+
+def _links(docs: DataFrame, text: str, width: int, percent: int, pairs: DataFrame) -> DataFrame:
+    """The candidate pairs whose sets are similar enough."""
+    wanted = pairs.select(F.explode(F.array("a_text_id", "b_text_id")).alias("text_id"))
+    return stored(_verified(pairs, _texts(docs, text, wanted), width, percent), "links")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -219,30 +215,33 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, text, width))
     signed = stored(_signatures(docs, key, text, width, percent, levels), "signatures")
 
-    rows = signed.where("prefix IS NOT NULL").select("node", "n", F.posexplode("prefix").alias("pos", "token"))
-    leaders = rows.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.count("*").alias("holders")).where("leader < last").drop("last")
-    shared = stored(rows.join(leaders, "token"), "shared_prefixes")
-    parities = signed.where("parity IS NOT NULL").select("node", "n", "parity").dropDuplicates(["node"])
+    rows = signed.where("prefix IS NOT NULL").select("node", F.posexplode("prefix").alias("pos", "token"))
+    group = Window.partitionBy("token")
+    held = rows.select("*", F.min("node").over(group).alias("leader"), F.max("node").over(group).alias("last"), F.count("*").over(group).alias("holders"))
+    shared = stored(held.where("leader < last").drop("last"), "shared_prefixes")
+    parities = signed.where("parity IS NOT NULL").select("node", "n", "parity", "text_id").dropDuplicates(["node"])
     offers = shared.select(F.col("leader").alias("a"), F.col("node").alias("b")).where("a < b").distinct()
     for side in "ab":
-        offers = offers.join(parities.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("n", "parity"))), side)
-    offers = stored(offers.where(_alike("a_", "b_", percent)).select("a", "b"), "offers")
-    links, classes = _classes(docs, text, width, percent, offers)
+        offers = offers.join(parities.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("n", "parity", "text_id"))), side)
+    offers = stored(offers.where(_alike("a_", "b_", percent)).select("a", "b", "a_text_id", "b_text_id"), "offers")
+    links = _links(docs, text, width, percent, offers)
+    classes = link_classes(links)
 
     # The two holders of a shingle have been compared; only shingles with more can still link classes.
     named = shared.where("holders > 2").drop("holders").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lead_root = classes.select(F.col("node").alias("leader"), F.col("root").alias("l_root"))
     named = stored(named.join(lead_root, "leader", "left").withColumn("l_root", F.coalesce("l_root", "leader")), "classed_prefixes")
     mixed = (named.join(named.where("root <> l_root").select("token").distinct(), "token", "left_semi")
-             .join(parities.select("node", "parity"), "node"))
-    apart = mixed.where("root <> l_root").select("token", *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "pos", "root", "parity")))
+             .join(parities, "node"))
+    apart = mixed.where("root <> l_root").select("token", *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "pos", "root", "parity", "text_id")))
     rest = (mixed.join(apart, "token").where("root <> x_root AND (root = l_root OR node < x_node)")
             .where(_fits("pos", "n", "x_pos", "x_n", percent) & _alike("", "x_", percent))
-            .select(F.least("node", "x_node").alias("a"), F.greatest("node", "x_node").alias("b")).distinct())
+            .select(*(side(F.struct("node", "text_id"), F.struct(F.col("x_node").alias("node"), F.col("x_text_id").alias("text_id"))).alias(name)
+                      for side, name in ((F.least, "a"), (F.greatest, "b"))))
+            .select(*(F.col(f"{side}.{old}").alias(side + new) for side in "ab" for old, new in (("node", ""), ("text_id", "_text_id")))).distinct())
     rest = stored(rest.join(offers, ["a", "b"], "left_anti"), "offers")
     if not rest.isEmpty():
-        more, _ = _classes(docs, text, width, percent, rest)
-        classes = link_classes(links.union(more))
+        classes = link_classes(links.union(_links(docs, text, width, percent, rest)))
 
     placed = signed.select("id", "n", "node").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("component_id"))

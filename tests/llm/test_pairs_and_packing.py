@@ -11,6 +11,7 @@ from ledgerlens.llm import jaccard_join
 from ledgerlens.llm.neighbour_graph import nearest_neighbours
 from ledgerlens.llm.packing import best_fit, pack_texts
 from ledgerlens.llm.queries import packed_documents, tokenizer_file
+from ledgerlens.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n", "a", "One two", "one TWO", "é ü 日本 🎉 x", "a b c d e f g h " * 2000, "<|endoftext|> it's 3.14\x1c\x85z"]
@@ -51,6 +52,28 @@ def test_near_duplicates_of_no_rows(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_near_duplicates_store_less_than_the_texts(spark):
+    rng, words, texts = np.random.default_rng(4), np.array([f"{i:x}" for i in range(256, 4096)]), []
+    for _ in range(30):  # made-up texts, each with a near copy
+        text = rng.choice(words, 5000)
+        texts += [" ".join(text), " ".join([*text[:-20], *rng.choice(words, 20)])]
+    root = checkpoint_root(spark).removeprefix("file:")
+
+    def size():
+        return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(root) for name in names)
+
+    before = size()
+    found = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=4, percent=85)
+    assert {r.component_id for r in found.collect()} == set(range(0, 60, 2))
+    assert size() - before < sum(map(len, texts))
+
+
+def test_classes_of_chains_and_repeated_links(spark):
+    links = [(i, i + 1) for i in range(40)] * 2 + [(60, 50), (70, 60), (50, 50), (80, 80)]
+    found = jaccard_join.link_classes(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [(i, 0) for i in range(1, 41)] + [(60, 50), (70, 50)]
+
+
 def test_best_fit_takes_the_tightest_room():
     assert best_fit([5, 4, 3, 6], 10) == [[3, 1], [0, 2]]
 
